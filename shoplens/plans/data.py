@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning
-from shoplens.sources.raw import read_raw_tables
+from shoplens.sources.raw import RawTables, read_raw_tables
 
 # The usual reporting date: the day after the last day of the order span.
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -21,14 +21,40 @@ class RetailData:
     scans and shuffles between the branches of a plan.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: dt.date = DEFAULT_AS_OF,
+        raw_orders: DataFrame | None = None,
+    ):
+        """``raw_orders`` replaces the folder's order export (for example the
+        rows a stream has landed so far)."""
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self._raw_orders = raw_orders
+
+    @classmethod
+    def from_clean(
+        cls,
+        spark: SparkSession,
+        customers: DataFrame,
+        products: DataFrame,
+        orders: DataFrame,
+        as_of: dt.date = DEFAULT_AS_OF,
+    ) -> "RetailData":
+        """Wrap already-clean (for example stored) tables."""
+        d = cls(spark, "", as_of)
+        d.__dict__.update(customers=customers, products=products, orders=orders)
+        return d
 
     @cached_property
     def raw(self):
-        return read_raw_tables(self.spark, self.folder)
+        tables = read_raw_tables(self.spark, self.folder)
+        if self._raw_orders is None:
+            return tables
+        return RawTables(tables.customers, tables.products, self._raw_orders)
 
     @cached_property
     def customers(self) -> DataFrame:
