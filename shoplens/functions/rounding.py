@@ -1,7 +1,9 @@
 """Exact money arithmetic and the two rounding rules of the reports.
 
-* Row revenue is rounded half to even on the double value scaled by 100,
-  as a data-frame library rounds a float column.
+* Row revenue is the exact value of the double rounded to cents, halves to
+  even.  Scaling by 100 in floating point can itself round onto a half
+  (4053.1749999999997 * 100 gives 405317.5), so the rounding error of the
+  product is recovered exactly and decides such spurious ties.
 * Report aggregates round half away from zero on exact decimals, as SQL
   ``ROUND`` on ``numeric`` does.  Sums run on ``decimal(38,2)`` so they do
   not depend on partition order, and means are computed as integer ratios,
@@ -20,9 +22,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# 2^27 + 1: multiplying by it splits a double into two halves of at most 26
+# significant bits (Veltkamp's split), so each half times 100 is exact.
+_SPLIT = 134217729.0
+
+
 def round_revenue(x: Column) -> Column:
-    """Round a double to cents, halves to even: ``rint(x * 100) / 100``."""
-    return F.rint(x * F.lit(100.0)) / F.lit(100.0)
+    """Round a double to cents by its exact value, halves to even.
+
+    ``y = x * 100`` is rounded; ``e = x * 100 - y`` is computed exactly from
+    the split halves of ``x`` (Dekker's product).  When ``y`` lands exactly on
+    a half, the sign of ``e`` says on which side the true product lies; only
+    a true half goes to the even neighbour.
+    """
+    y = x * F.lit(100.0)
+    c = x * F.lit(_SPLIT)
+    high = c - (c - x)
+    low = x - high
+    error = (high * F.lit(100.0) - y) + low * F.lit(100.0)
+    floor = F.floor(y).cast("double")
+    tie = (y - floor) == F.lit(0.5)
+    cents = (
+        # From 2^52 on every double is a whole number (and floor() would
+        # overflow a long further up), so nothing is left to round.
+        F.when(F.abs(y) >= F.lit(float(2**52)), y)
+        .when(tie & (error > 0), floor + F.lit(1.0))
+        .when(tie & (error < 0), floor)
+        .otherwise(F.rint(y))
+    )
+    return cents / F.lit(100.0)
 
 
 def money(col: Column | str) -> Column:

@@ -19,7 +19,7 @@ from shoplens.functions.numbers import parse_decimal
 from shoplens.functions.rounding import round_revenue
 from shoplens.functions.text import strip_unicode, title_case
 from shoplens.functions.tokens import MISSING_TOKENS, null_if_missing
-from shoplens.operators.ranking import exact_median, weighted_median
+from shoplens.operators.ranking import exact_median, weighted_median, weighted_medians
 
 VALID_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
 DEFAULT_TIER = "Bronze"
@@ -173,40 +173,71 @@ def product_price_medians(orders: DataFrame) -> DataFrame:
     )
 
 
-def filled_price_median(orders: DataFrame, medians: DataFrame) -> float | None:
-    """Median of the price column after the per-product fill.
+def _price_fill_counts(orders: DataFrame, medians: DataFrame) -> DataFrame:
+    """(value, count) of the price column after the per-product fill.
 
     The filled column is the non-null prices plus, per product, one copy of
-    its median for each missing price; both are counted per value before the
-    distributed median, so no row-level join is needed.
+    its median for each missing price; both are counted per value, so no
+    row-level join is needed.
     """
-    known = orders.select(F.col("unit_price").alias("v"), F.lit(1).cast("long").alias("n")).where(
-        F.col("v").isNotNull()
-    )
-    filled = medians.where(F.col("product_median").isNotNull() & (F.col("missing_prices") > 0)).select(
-        F.col("product_median").alias("v"), F.col("missing_prices").alias("n")
+    known = orders.where(F.col("unit_price").isNotNull()).groupBy(
+        F.col("unit_price").alias("v")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    filled = medians.where(
+        F.col("product_median").isNotNull() & (F.col("missing_prices") > 0)
+    ).select(F.col("product_median").alias("v"), F.col("missing_prices").alias("n"))
+    return known.unionByName(filled)
+
+
+def _quantity_counts(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("quantity").isNotNull()).groupBy(
+        F.col("quantity").alias("v")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def global_fills(orders: DataFrame, medians: DataFrame) -> tuple[float | None, float | None]:
+    """(price fallback, quantity fill): both global medians in one pass."""
+    counts = (
+        _price_fill_counts(orders, medians).withColumn("series", F.lit("price"))
+        .unionByName(_quantity_counts(orders).withColumn("series", F.lit("quantity")))
+        .groupBy("series", "v")
+        .agg(F.sum("n").alias("n"))
     )
-    weighted = known.unionByName(filled).groupBy("v").agg(F.sum("n").alias("n"))
-    return weighted_median(weighted, "v", "n")
+    found = weighted_medians(counts, "series", "v", "n")
+    return found.get("price"), found.get("quantity")
+
+
+def filled_price_median(orders: DataFrame, medians: DataFrame) -> float | None:
+    """Median of the price column after the per-product fill."""
+    counts = _price_fill_counts(orders, medians).groupBy("v").agg(F.sum("n").alias("n"))
+    return weighted_median(counts, "v", "n")
 
 
-def impute_unit_price(orders: DataFrame) -> DataFrame:
+def impute_unit_price(
+    orders: DataFrame, medians: DataFrame | None = None, fallback: float | None = None
+) -> DataFrame:
     """Null prices take their product's median, then the filled column's median.
 
     The per-product medians are a product-sized table joined on
-    ``product_id``; adaptive execution broadcasts it when it is small and
-    otherwise splits a hot product's partition.
+    ``product_id``; adaptive execution broadcasts it when its measured size
+    is under the broadcast threshold and otherwise splits a hot product's
+    partition.  ``medians`` and ``fallback`` may be passed when already known.
     """
-    medians = product_price_medians(orders)
-    fallback = filled_price_median(orders, medians)
+    medians = medians if medians is not None else product_price_medians(orders)
+    if fallback is None:
+        fallback = filled_price_median(orders, medians)
     joined = orders.join(medians.select("product_id", "product_median"), "product_id", "left")
     price = F.coalesce(F.col("unit_price"), F.col("product_median"), F.lit(fallback).cast("double"))
     return joined.withColumn("unit_price", price).select(orders.columns)
 
 
-def impute_quantity(orders: DataFrame) -> DataFrame:
-    """Null quantities take the median quantity; then truncate to an integer."""
-    fill = exact_median(orders, "quantity")
+def impute_quantity(orders: DataFrame, fill: float | None = None, known: bool = False) -> DataFrame:
+    """Null quantities take the median quantity; then truncate to an integer.
+
+    Pass ``known=True`` with ``fill`` when the median is already computed.
+    """
+    if not known:
+        fill = exact_median(orders, "quantity")
     qty = F.coalesce(F.col("quantity"), F.lit(fill).cast("double"))
     return orders.withColumn("quantity", qty.try_cast("int"))
 
@@ -235,9 +266,11 @@ ORDER_COLUMNS = (
 
 def clean_orders_from_parsed(parsed: DataFrame) -> DataFrame:
     """Imputation, key check and derived columns on parsed orders."""
+    medians = product_price_medians(parsed)
+    price_fill, quantity_fill = global_fills(parsed, medians)
     return (
-        parsed.transform(impute_unit_price)
-        .transform(impute_quantity)
+        impute_unit_price(parsed, medians, price_fill)
+        .transform(impute_quantity, quantity_fill, True)
         .transform(drop_missing_keys)
         .transform(derive_revenue)
         .transform(derive_calendar)

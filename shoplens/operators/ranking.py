@@ -31,7 +31,8 @@ def add_global_position(
     position_col: str = "_before",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``position_col``: total weight of all rows before this one.
+    """Add ``position_col`` (total weight of all rows before this one) and
+    ``_total`` (the weight of all rows).
 
     ``order`` must be a total order (end it with a unique key).  With no
     ``weight`` every row weighs 1 and the position is the 0-based row number.
@@ -70,6 +71,7 @@ def add_global_position(
             ),
             F.lit(0).cast("long"),
         ).alias("_offset"),
+        F.sum("_part_total").over(Window.partitionBy()).alias("_total"),
     )
     return (
         staged.join(F.broadcast(offsets), "_pid")
@@ -103,47 +105,91 @@ def add_ntile(
 ) -> DataFrame:
     """Equal-count buckets along a total order, like ``NTILE`` over all rows."""
     positioned = add_global_position(df, order, num_partitions=num_partitions)
-    total = positioned.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        positioned.crossJoin(F.broadcast(total))
-        .withColumn(out_col, ntile_from_position(F.col("_before"), F.col("_n"), buckets))
-        .drop("_before", "_n")
-    )
+    return positioned.withColumn(
+        out_col, ntile_from_position(F.col("_before"), F.col("_total"), buckets)
+    ).drop("_before", "_total")
 
 
-def weighted_median(counts: DataFrame, value_col: str, weight_col: str) -> float | None:
-    """Exact median of a multiset given as (value, count) rows.
+# Up to this many distinct (series, value) pairs, medians are read on the
+# driver from the collected counts; beyond it they are found by the
+# distributed positioning above.
+SMALL_COUNTS = 10_000
+
+
+def _middle(pairs: list[tuple[float, int]]) -> float | None:
+    """Median of a multiset given as sorted (value, count) pairs."""
+    total = sum(n for _, n in pairs)
+    if total == 0:
+        return None
+    lo_rank, hi_rank = (total - 1) // 2, total // 2
+    seen, lo, hi = 0, None, None
+    for value, n in pairs:
+        if lo is None and lo_rank < seen + n:
+            lo = value
+        if hi_rank < seen + n:
+            hi = value
+            break
+        seen += n
+    return lo if lo == hi else (lo + hi) / 2.0
+
+
+def weighted_medians(
+    counts: DataFrame, series_col: str, value_col: str, weight_col: str,
+    small_limit: int = SMALL_COUNTS,
+) -> dict:
+    """Exact median per series of multisets given as (series, value, count) rows.
 
-    The rows are positioned along the value order by their counts; only the
-    one or two middle values come back to the driver.  For an even total the
-    median is the mean of the two middle values.
+    For an even count the median is the mean of the two middle values.  The
+    count rows are first checked against ``small_limit``: a table that small
+    is read on the driver; a larger one is positioned along (series, value)
+    by the distributed ranking, and only the middle rows come back.
     """
-    positioned = add_global_position(
-        counts.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0)),
-        [F.col(value_col)],
-        weight=F.col(weight_col),
+    rows = counts.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0)).select(
+        F.col(series_col).alias("s"), F.col(value_col).cast("double").alias("v"),
+        F.col(weight_col).cast("long").alias("n"),
     )
-    total = positioned.agg(F.sum(weight_col).alias("_n"))
-    before, weight = F.col("_before"), F.col(weight_col)
-    lo_rank = F.floor((F.col("_n") - 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2)
-    covers_lo = (before <= lo_rank) & (lo_rank < before + weight)
-    covers_hi = (before <= hi_rank) & (hi_rank < before + weight)
+    head = rows.limit(small_limit + 1).collect()
+    if len(head) <= small_limit:
+        grouped: dict = {}
+        for r in head:
+            grouped.setdefault(r.s, []).append((r.v, r.n))
+        return {s: _middle(sorted(pairs)) for s, pairs in grouped.items()}
+    return _distributed_medians(rows)
+
+
+def _distributed_medians(rows: DataFrame) -> dict:
+    positioned = add_global_position(rows, [F.col("s"), F.col("v")], weight=F.col("n"))
+    totals = rows.groupBy("s").agg(F.sum("n").alias("_s_total"))
+    starts = totals.select(
+        "s", "_s_total",
+        F.coalesce(
+            F.sum("_s_total").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0).cast("long"),
+        ).alias("_s_start"),
+    )
+    local = F.col("_before") - F.col("_s_start")
+    lo_rank = F.floor((F.col("_s_total") - 1) / 2)
+    hi_rank = F.floor(F.col("_s_total") / 2)
+    covers_lo = (local <= lo_rank) & (lo_rank < local + F.col("n"))
+    covers_hi = (local <= hi_rank) & (hi_rank < local + F.col("n"))
     middle = (
-        positioned.crossJoin(F.broadcast(total))
+        positioned.join(F.broadcast(starts), "s")
         .where(covers_lo | covers_hi)
-        .select(
-            F.col(value_col).cast("double").alias("v"),
-            covers_lo.alias("has_lo"),
-            covers_hi.alias("has_hi"),
-        )
+        .select("s", "v", covers_lo.alias("has_lo"), covers_hi.alias("has_hi"))
         .collect()
     )
-    if not middle:
-        return None
-    lo = next(r.v for r in middle if r.has_lo)
-    hi = next(r.v for r in middle if r.has_hi)
-    return lo if lo == hi else (lo + hi) / 2.0
+    out = {}
+    for s in {r.s for r in middle}:
+        lo = next(r.v for r in middle if r.s == s and r.has_lo)
+        hi = next(r.v for r in middle if r.s == s and r.has_hi)
+        out[s] = lo if lo == hi else (lo + hi) / 2.0
+    return out
+
+
+def weighted_median(counts: DataFrame, value_col: str, weight_col: str) -> float | None:
+    """Exact median of one multiset given as (value, count) rows."""
+    tagged = counts.withColumn("_series", F.lit(0))
+    return weighted_medians(tagged, "_series", value_col, weight_col).get(0)
 
 
 def exact_median(values: DataFrame, value_col: str) -> float | None:
