@@ -122,4 +122,4 @@ def test_row_revenue_matches_exact_decimal_rounding(spark):
 
 
 def test_row_revenue_of_huge_values_does_not_overflow(spark):
-    assert _one(spark, round_revenue, 1e22, "double") == 1e20
+    assert _one(spark, round_revenue, 1e22, "double") == 1e22
