@@ -249,3 +249,10 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
 
     d = RetailData(spark, folder)
     return build(_rfm_full(d), churn_ops.churn_risk(_stats(d)))
+
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and distinct customers per order day of completed orders."""
+    from shoplens.operators.kpis import daily_revenue as build
+
+    return build(RetailData(spark, folder).completed)

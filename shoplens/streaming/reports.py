@@ -21,10 +21,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.rounding import money
 from shoplens.operators import cohorts as cohort_ops
 from shoplens.operators import kpis, products
 from shoplens.plans.data import RetailData
@@ -101,12 +99,7 @@ def streaming_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue(d: RetailData) -> DataFrame:
     """Orders, revenue and distinct customers per order day (dated, completed)."""
-    dated = d.completed.where(F.col("order_date").isNotNull())
-    return dated.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.round(F.sum(money("revenue")), 2).cast("double").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+    return kpis.daily_revenue(d.completed)
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
