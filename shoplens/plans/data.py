@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning
-from shoplens.sources.raw import RawTables, read_raw_tables
+from shoplens.sources.raw import RawTables, read_raw_table, read_raw_tables
 
 # The usual reporting date: the day after the last day of the order span.
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -51,10 +51,13 @@ class RetailData:
 
     @cached_property
     def raw(self):
-        tables = read_raw_tables(self.spark, self.folder)
         if self._raw_orders is None:
-            return tables
-        return RawTables(tables.customers, tables.products, self._raw_orders)
+            return read_raw_tables(self.spark, self.folder)
+        return RawTables(
+            read_raw_table(self.spark, self.folder, "customers_raw"),
+            read_raw_table(self.spark, self.folder, "products_raw"),
+            self._raw_orders,
+        )
 
     @cached_property
     def customers(self) -> DataFrame:
