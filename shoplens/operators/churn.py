@@ -72,7 +72,7 @@ def churn_summary(churn: DataFrame) -> DataFrame:
     spent = F.col("total_spent").cast("decimal(38,2)")
     return churn.groupBy("churn_status").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        (F.sum(spent) / F.count(spent)).cast("double").alias("avg_spent"),
+        (F.sum(spent).cast("double") / F.count(spent)).alias("avg_spent"),
         F.sum(spent).cast("double").alias("total_spent"),
         F.avg("days_since_order").alias("avg_days_silent"),
     )

@@ -118,7 +118,7 @@ def rfm_segment_profile(full: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customer_count"),
         F.avg("recency_days").alias("avg_recency"),
         F.avg("frequency").alias("avg_frequency"),
-        (F.sum(F.col("monetary").cast("decimal(38,2)")) / F.count("monetary")).cast("double").alias("avg_monetary"),
+        (F.sum(F.col("monetary").cast("decimal(38,2)")).cast("double") / F.count("monetary")).alias("avg_monetary"),
         F.sum(F.col("monetary").cast("decimal(38,2)")).cast("double").alias("total_revenue"),
     )
 

@@ -370,3 +370,94 @@ SELECT order_id, count(*) AS copies,
   string_agg(DISTINCT status, ',' ORDER BY status) AS statuses,
   count(DISTINCT order_date) AS dates
 FROM orders_clean GROUP BY order_id HAVING count(*) >= 2"""
+
+RFM_SEGMENT_PROFILE_SQL = _ALL + ", " + RFM_CTE + """ SELECT rfm_segment, count(*) AS customer_count,
+  avg(recency_days) AS avg_recency, avg(frequency) AS avg_frequency,
+  CAST(sum(CAST(monetary AS DECIMAL(38,2))) AS DOUBLE) / count(monetary) AS avg_monetary,
+  CAST(sum(CAST(monetary AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+FROM rfm_full GROUP BY rfm_segment"""
+
+FILTER_SEGMENTS_SQL = RFM_FULL_SQL
+
+PROFILE_CTE = RFM_CTE + ", " + COHORT_CTE + """,
+profile AS (
+  SELECT r.customer_id, r.full_name, r.tier, r.region, r.channel, r.email, r.recency_days, r.frequency,
+         r.monetary, r.rfm_segment,
+         CASE WHEN r.recency_days > 90 THEN CASE
+             WHEN r.recency_days > 365 AND r.frequency >= 3 AND r.monetary > 10000 THEN 'High Value Churned'
+             WHEN r.recency_days > 180 AND r.frequency >= 2 THEN 'At Risk'
+             ELSE 'Slipping Away' END END AS churn_status,
+         CAST(f.cohort_month AS DATE) AS cohort_month
+  FROM rfm_full r LEFT JOIN firsts f ON r.customer_id = f.customer_id)"""
+
+CUSTOMER_PROFILE_SQL = _ALL + ", " + PROFILE_CTE + " SELECT * FROM profile"
+SEGMENT_CHURN_CROSSTAB_SQL = _ALL + ", " + PROFILE_CTE + """ SELECT rfm_segment, churn_status, count(*) AS customers,
+  CAST(round(sum(CAST(monetary AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue
+FROM profile GROUP BY rfm_segment, churn_status"""
+
+FILTER_OPTIONS_SQL = _ALL + ", " + RFM_CTE + ", " + CUSTOMER_STATS_CTE.replace(CUSTOMER_ROWS_CTE + ",", "") + """
+SELECT DISTINCT 'segment' AS option_kind, rfm_segment AS option_value FROM rfm_full
+UNION SELECT DISTINCT 'churn_status', churn_status FROM churn
+UNION SELECT DISTINCT 'customer', customer_id FROM churn"""
+
+HEADLINE_KPIS_SQL = _ALL + ", " + RFM_CTE + ", " + CUSTOMER_STATS_CTE.replace(CUSTOMER_ROWS_CTE + ",", "") + f"""
+SELECT CAST(round(sum(CAST(revenue AS DECIMAL(38,2))), 2) AS DOUBLE) AS total_revenue,
+  count(DISTINCT customer_id) AS active_customers, count(*) AS total_orders,
+  {_half_up('sum(CAST(revenue AS DECIMAL(38,2)) * 100)', 'count(revenue)', 2)} AS avg_order_value,
+  (SELECT count(DISTINCT rfm_segment) FROM rfm_full) AS rfm_segments,
+  (SELECT count(*) FROM churn) AS silent_customers,
+  (SELECT count(*) FROM churn WHERE churn_status = 'High Value Churned') AS high_value_churned
+FROM completed"""
+
+CHURN_WORKLIST_SQL = _ALL + ", " + CUSTOMER_STATS_CTE + """ SELECT customer_id,
+  CASE churn_status WHEN 'High Value Churned' THEN '🔴' WHEN 'At Risk' THEN '🟠' WHEN 'Slipping Away' THEN '🟡' END AS icon,
+  full_name AS customer, email, tier, region, total_orders AS orders,
+  '₱' || format('{:,.0f}', total_spent) AS total_spent_text,
+  strftime(last_order_date, '%Y-%m-%d') AS last_order, days_since_order AS days_silent, churn_status AS status
+FROM churn"""
+
+CATEGORY_SHARE_SQL = "WITH cats AS (" + CATEGORY_REVENUE_SQL + """)
+SELECT category, total_revenue,
+  100.0 * total_revenue / (SELECT CAST(sum(CAST(total_revenue AS DECIMAL(38,2))) AS DOUBLE) FROM cats) AS revenue_pct
+FROM cats"""
+
+FLAG_TOP_PRODUCTS_SQL = "SELECT category, product_name, total_revenue, rank, rank <= 3 AS is_top FROM (" + TOP_PRODUCTS_SQL + ")"
+
+COHORT_MILESTONES_SQL = _ALL + ", " + COHORT_CTE + """ SELECT cohort,
+  max(CASE WHEN month_number = 0 THEN retention_pct END) AS month0_pct,
+  max(CASE WHEN month_number = 3 THEN retention_pct END) AS month3_pct
+FROM retention GROUP BY cohort ORDER BY cohort LIMIT 6"""
+
+DAILY_REVENUE_SQL = _ALL + """SELECT order_date, count(*) AS orders,
+  CAST(round(sum(CAST(revenue AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue,
+  count(DISTINCT customer_id) AS customers
+FROM completed WHERE order_date IS NOT NULL GROUP BY order_date"""
+
+_RAW_COUNTS = """raw_counts AS (
+  SELECT 'customers' AS table_name, (SELECT count(*) FROM customers_raw) AS raw_rows, (SELECT count(*) FROM customers) AS clean_rows
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products_raw), (SELECT count(*) FROM products)
+  UNION ALL SELECT 'orders', (SELECT count(*) FROM orders_raw), (SELECT count(*) FROM orders_clean))"""
+
+CLEAN_LOAD_ALL_SQL = _ALL + ", " + _RAW_COUNTS + " SELECT table_name, raw_rows, clean_rows FROM raw_counts"
+VERIFY_LOAD_SQL = _ALL + ", " + _RAW_COUNTS + """ SELECT table_name, clean_rows AS expected_rows,
+  clean_rows AS stored_rows, true AS ok FROM raw_counts"""
+
+_NUMBER_RE = "[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?"
+CLEANING_AUDIT_SQL = _ALL + ", " + _RAW_COUNTS + """,
+defects AS (
+  SELECT count(*) FILTER (WHERE unit_price IS NOT NULL AND TRY_CAST(unit_price AS DOUBLE) = -999
+                          AND regexp_full_match(unit_price, '""" + _NUMBER_RE + """')) AS sentinel_prices,
+         count(*) FILTER (WHERE quantity IS NULL OR NOT regexp_full_match(quantity, '""" + _NUMBER_RE + """')
+                          OR isinf(TRY_CAST(quantity AS DOUBLE))) AS null_quantities,
+         count(*) FILTER (WHERE customer_id IS NULL) AS missing_customer
+  FROM orders_dedup)
+SELECT table_name, 'raw_rows' AS metric, raw_rows AS value FROM raw_counts
+UNION ALL SELECT table_name, 'clean_rows', clean_rows FROM raw_counts
+UNION ALL SELECT table_name, 'removed_rows', raw_rows - clean_rows FROM raw_counts
+UNION ALL SELECT 'orders', 'sentinel_prices', sentinel_prices FROM defects
+UNION ALL SELECT 'orders', 'null_quantities', null_quantities FROM defects
+UNION ALL SELECT 'orders', 'missing_customer', missing_customer FROM defects"""
+
+RUN_QUERY_SQL = _ALL + """SELECT status, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+  round(sum(CAST(revenue AS DECIMAL(38,2))), 2) AS revenue
+FROM orders_clean GROUP BY status"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shoplens.plans import report_sql as sql
-from shoplens.plans import reports, steps
+from shoplens.plans import jobs, reports, steps
+from shoplens.streaming import reports as streams
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -52,6 +53,34 @@ CASES = [
 ]
 
 
+MORE_CASES = [
+    (reports.rfm_segment_profile, sql.RFM_SEGMENT_PROFILE_SQL),
+    (reports.filter_segments, sql.FILTER_SEGMENTS_SQL),
+    (reports.customer_profile, sql.CUSTOMER_PROFILE_SQL),
+    (reports.segment_churn_crosstab, sql.SEGMENT_CHURN_CROSSTAB_SQL),
+    (reports.filter_options, sql.FILTER_OPTIONS_SQL),
+    (reports.headline_kpis, sql.HEADLINE_KPIS_SQL),
+    (reports.churn_worklist, sql.CHURN_WORKLIST_SQL),
+    (reports.category_share, sql.CATEGORY_SHARE_SQL),
+    (reports.flag_top_products, sql.FLAG_TOP_PRODUCTS_SQL),
+    (reports.cohort_milestones, sql.COHORT_MILESTONES_SQL),
+    (reports.daily_revenue, sql.DAILY_REVENUE_SQL),
+    (jobs.clean_customers_job, sql.CLEAN_CUSTOMERS_SQL),
+    (jobs.clean_products_job, sql.CLEAN_PRODUCTS_SQL),
+    (jobs.clean_orders_job, sql.CLEAN_ORDERS_SQL),
+    (jobs.clean_load_all, sql.CLEAN_LOAD_ALL_SQL),
+    (jobs.verify_load, sql.VERIFY_LOAD_SQL),
+    (jobs.cleaning_audit, sql.CLEANING_AUDIT_SQL),
+    (jobs.run_query, sql.RUN_QUERY_SQL),
+    (streams.streaming_daily_revenue, sql.DAILY_REVENUE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,reference", MORE_CASES, ids=[q.__name__ for q, _ in MORE_CASES])
+def test_reports_and_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, query, reference):
+    assert_same_rows(query(spark, odd_dir), odd_dir, reference)
+
+
 @pytest.mark.parametrize("query,reference", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, reference):
     assert_same_rows(query(spark, odd_dir), odd_dir, reference)
