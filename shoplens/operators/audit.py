@@ -27,13 +27,13 @@ def cleaning_audit(
     For every table: raw rows (blank rows included), clean rows and removed
     rows.  For orders also, counted after deduplication and before rows are
     dropped for a missing key: sentinel prices, null quantities and orders
-    without a customer.  Each count is a one-row aggregate; all of them run
-    as one job.
+    without a customer.  Each count is a one-row aggregate or a scalar
+    subquery.
     """
     parts = []
     for table in ("customers", "products", "orders"):
-        counts = raw[table].agg(F.count(F.lit(1)).alias("raw_rows")).crossJoin(
-            clean[table].agg(F.count(F.lit(1)).alias("clean_rows"))
+        counts = raw[table].agg(F.count(F.lit(1)).alias("raw_rows")).select(
+            "raw_rows", clean[table].agg(F.count(F.lit(1))).scalar().alias("clean_rows")
         )
         parts.append(
             counts.select(
@@ -68,8 +68,8 @@ def verify_load(expected: Mapping[str, DataFrame], stored: Mapping[str, DataFram
     """
     rows = None
     for table, df in expected.items():
-        pair = df.agg(F.count(F.lit(1)).alias("expected_rows")).crossJoin(
-            stored[table].agg(F.count(F.lit(1)).alias("stored_rows"))
+        pair = df.agg(F.count(F.lit(1)).alias("expected_rows")).select(
+            "expected_rows", stored[table].agg(F.count(F.lit(1))).scalar().alias("stored_rows")
         ).select(
             F.lit(table).alias("table_name"),
             "expected_rows",

@@ -93,11 +93,11 @@ def flag_top_products(top: DataFrame, n: int = 3) -> DataFrame:
 def category_share(categories: DataFrame) -> DataFrame:
     """Each category's percentage of total revenue, unrounded.
 
-    The total is a one-row aggregate, so the broadcast is one row.
+    The total is a scalar subquery, computed once.
     """
-    total = categories.agg(F.sum(money("total_revenue")).cast("double").alias("_all"))
-    return categories.crossJoin(F.broadcast(total)).select(
+    total = categories.agg(F.sum(money("total_revenue")).cast("double")).scalar()
+    return categories.select(
         "category",
         "total_revenue",
-        (F.lit(100.0) * F.col("total_revenue") / F.col("_all")).alias("revenue_pct"),
+        (F.lit(100.0) * F.col("total_revenue") / total).alias("revenue_pct"),
     )

@@ -33,6 +33,11 @@ def segment_churn_crosstab(profile: DataFrame) -> DataFrame:
     )
 
 
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Sorted distinct non-null values of one column (a filter's choices)."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
+
+
 def filter_options(full: DataFrame, churn: DataFrame) -> DataFrame:
     """Distinct (kind, value) choices: segments, churn statuses, customer ids."""
     segments = full.select(F.lit("segment").alias("option_kind"), F.col("rfm_segment").alias("option_value"))

@@ -30,6 +30,7 @@ def add_global_position(
     weight: Column | None = None,
     position_col: str = "_before",
     num_partitions: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``position_col`` (total weight of all rows before this one) and
     ``_total`` (the weight of all rows).
@@ -38,8 +39,14 @@ def add_global_position(
     ``weight`` every row weighs 1 and the position is the 0-based row number.
     The partition offsets form a table of one row per range partition, the
     only data that is broadcast.
+
+    The input is checkpointed first (unless ``materialize_input`` is false
+    because it already is cheap to read), so that sampling the range bounds
+    and partitioning by them do not each recompute it.
     """
     n = num_partitions or _partitions(df)
+    if materialize_input:
+        df = checkpoint(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     if weight is None:
         staged = checkpoint(ranged.withColumn("_rid", F.monotonically_increasing_id()))
@@ -102,9 +109,12 @@ def add_ntile(
     buckets: int,
     out_col: str,
     num_partitions: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Equal-count buckets along a total order, like ``NTILE`` over all rows."""
-    positioned = add_global_position(df, order, num_partitions=num_partitions)
+    positioned = add_global_position(
+        df, order, num_partitions=num_partitions, materialize_input=materialize_input
+    )
     return positioned.withColumn(
         out_col, ntile_from_position(F.col("_before"), F.col("_total"), buckets)
     ).drop("_before", "_total")
@@ -144,21 +154,24 @@ def weighted_medians(
     is read on the driver; a larger one is positioned along (series, value)
     by the distributed ranking, and only the middle rows come back.
     """
-    rows = counts.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0)).select(
-        F.col(series_col).alias("s"), F.col(value_col).cast("double").alias("v"),
-        F.col(weight_col).cast("long").alias("n"),
+    rows = checkpoint(
+        counts.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0)).select(
+            F.col(series_col).alias("s"), F.col(value_col).cast("double").alias("v"),
+            F.col(weight_col).cast("long").alias("n"),
+        )
     )
-    head = rows.limit(small_limit + 1).collect()
-    if len(head) <= small_limit:
+    if rows.count() <= small_limit:
         grouped: dict = {}
-        for r in head:
+        for r in rows.collect():
             grouped.setdefault(r.s, []).append((r.v, r.n))
         return {s: _middle(sorted(pairs)) for s, pairs in grouped.items()}
     return _distributed_medians(rows)
 
 
 def _distributed_medians(rows: DataFrame) -> dict:
-    positioned = add_global_position(rows, [F.col("s"), F.col("v")], weight=F.col("n"))
+    positioned = add_global_position(
+        rows, [F.col("s"), F.col("v")], weight=F.col("n"), materialize_input=False
+    )
     totals = rows.groupBy("s").agg(F.sum("n").alias("_s_total"))
     starts = totals.select(
         "s", "_s_total",

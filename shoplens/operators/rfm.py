@@ -67,8 +67,14 @@ def rfm_scores(base: DataFrame, buckets: int = 5, direction: str = "reference")
     single-partition window (see :mod:`shoplens.operators.ranking`).
     """
     scored = add_ntile(base, [F.col("recency_days").asc_nulls_last(), *_ties()], buckets, "r_score")
-    scored = add_ntile(scored, [F.col("frequency").desc_nulls_first(), *_ties()], buckets, "f_score")
-    scored = add_ntile(scored, [F.col("monetary").desc_nulls_first(), *_ties()], buckets, "m_score")
+    # Each scored frame is a checkpoint joined with a one-row-per-partition
+    # table, cheap to read again, so only the base is materialized first.
+    scored = add_ntile(
+        scored, [F.col("frequency").desc_nulls_first(), *_ties()], buckets, "f_score", materialize_input=False
+    )
+    scored = add_ntile(
+        scored, [F.col("monetary").desc_nulls_first(), *_ties()], buckets, "m_score", materialize_input=False
+    )
     if direction == "conventional":
         for c in ("r_score", "f_score", "m_score"):
             scored = scored.withColumn(c, (F.lit(buckets + 1) - F.col(c)).cast("int"))

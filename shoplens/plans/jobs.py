@@ -252,13 +252,16 @@ def chart_tables_export(spark: SparkSession, folder: str, target: str | None = N
     churn = churn_ops.churn_risk(churn_ops.customer_stats(d.completed, d.customers, d.as_of))
     summary = rfm.rfm_summary(full)
     categories = products.category_revenue(d.completed, d.products)
+    # Bar charts read their rows in ascending revenue order.
     results = {
-        "segment_revenue": summary.select("rfm_segment", "customer_count", "total_revenue"),
+        "segment_revenue": summary.select("rfm_segment", "customer_count", "total_revenue").orderBy(
+            "total_revenue", "rfm_segment"
+        ),
         "segment_customers": summary.select("rfm_segment", "customer_count", "avg_monetary"),
         "category_share": products.category_share(categories),
         "top_products": products.flag_top_products(
             products.top_products(products.product_revenue(d.completed, d.products))
-        ),
+        ).orderBy("total_revenue", "category", "product_name"),
         "cohort_heatmap": cohort_ops.cohort_matrix(cohort_ops.cohort_pivot(retention)),
         "churn_summary": churn_ops.churn_summary(churn),
     }

@@ -86,3 +86,10 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir, query):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_distinct_values_sorted_without_nulls(spark):
+    from shoplens.operators.profile import distinct_values
+
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "x string")
+    assert [r.x for r in distinct_values(df, "x").collect()] == ["a", "b"]
