@@ -54,6 +54,18 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def coerce_date(df: DataFrame, col: str) -> DataFrame:
+    """One-pattern date (``yyyy-M-d``); anything else becomes null."""
+    return df.withColumn(col, parse_iso_date(col))
+
+
+def parse_mixed_dates(df: DataFrame, col: str, patterns=None) -> DataFrame:
+    """The first of several date patterns that gives a real day; else null, row kept."""
+    if patterns is None:
+        return df.withColumn(col, parse_date_patterns(col))
+    return df.withColumn(col, parse_date_patterns(col, patterns))
+
+
 def coerce_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Text columns to doubles; anything that is not a decimal number is null."""
     cols = list(cols)
@@ -113,7 +125,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         raw.transform(blank_to_null)
         .transform(drop_blank_rows)
         .transform(drop_duplicate_rows)
-        .withColumn("signup_date", parse_iso_date("signup_date"))
+        .transform(coerce_date, "signup_date")
         .transform(normalize_customer_text)
         .transform(enforce_domain, "tier")
         .transform(fill_defaults, CUSTOMER_DEFAULTS)
@@ -148,58 +160,93 @@ def dedup_raw_orders(raw: DataFrame) -> DataFrame:
 def parse_orders(deduped: DataFrame) -> DataFrame:
     """Dates, numbers, the default discount and the price sentinel."""
     return (
-        deduped.withColumn("order_date", parse_date_patterns("order_date"))
+        deduped.transform(parse_mixed_dates, "order_date")
         .transform(coerce_numeric, ("quantity", "unit_price", "discount"))
         .fillna({"discount": 0.0})
         .transform(sentinel_to_null, "unit_price")
     )
 
 
-def product_price_medians(orders: DataFrame) -> DataFrame:
-    """Per product: exact median of its non-null prices and its null count.
+def group_medians(df: DataFrame, col: str, by: str) -> DataFrame:
+    """Per non-null ``by``: exact median of ``col`` and its count of nulls.
 
-    Spark's exact ``median`` keeps a value-to-count map per group; a
-    product's prices stay near its list price, so the map is bounded by the
-    product's distinct prices, not by its orders.  Null product ids get no
-    median, as an equi-join could never find one for them.
+    Spark's exact ``median`` keeps a value-to-count map per group, bounded
+    by the group's distinct values (a product's prices stay near its list
+    price), not by its rows.  A null key gets no median, as an equi-join
+    could never find one for it.
     """
     return (
-        orders.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        df.where(F.col(by).isNotNull())
+        .groupBy(by)
         .agg(
-            F.median("unit_price").alias("product_median"),
-            F.count_if(F.col("unit_price").isNull()).alias("missing_prices"),
+            F.median(col).alias("group_median"),
+            F.count_if(F.col(col).isNull()).alias("missing"),
         )
     )
 
 
-def _price_fill_counts(orders: DataFrame, medians: DataFrame) -> DataFrame:
-    """(value, count) of the price column after the per-product fill.
+def _filled_counts(df: DataFrame, col: str, medians: DataFrame) -> DataFrame:
+    """(value, count) of ``col`` after the per-group fill.
 
-    The filled column is the non-null prices plus, per product, one copy of
-    its median for each missing price; both are counted per value, so no
+    The filled column is the non-null values plus, per group, one copy of
+    its median for each missing value; both are counted per value, so no
     row-level join is needed.
     """
-    known = orders.where(F.col("unit_price").isNotNull()).groupBy(
-        F.col("unit_price").alias("v")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    filled = medians.where(
-        F.col("product_median").isNotNull() & (F.col("missing_prices") > 0)
-    ).select(F.col("product_median").alias("v"), F.col("missing_prices").alias("n"))
+    known = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    filled = medians.where(F.col("group_median").isNotNull() & (F.col("missing") > 0)).select(
+        F.col("group_median").alias("v"), F.col("missing").alias("n")
+    )
     return known.unionByName(filled)
 
 
-def _quantity_counts(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("quantity").isNotNull()).groupBy(
-        F.col("quantity").alias("v")
-    ).agg(F.count(F.lit(1)).alias("n"))
+def _value_counts(df: DataFrame, col: str) -> DataFrame:
+    return df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def fill_from_groups(
+    df: DataFrame, col: str, by: str, medians: DataFrame, fallback: float | None
+) -> DataFrame:
+    """Fill nulls of ``col`` from ``medians`` by ``by``, then with ``fallback``.
+
+    Only rows with a null are joined to the group table; the others pass
+    through, so the large table is never shuffled by the (possibly skewed)
+    group key, and the join input is the few rows that need a fill.
+    """
+    present = df.where(F.col(col).isNotNull())
+    missing = df.where(F.col(col).isNull())
+    filled = missing.join(medians.select(by, "group_median"), by, "left").withColumn(
+        col, F.coalesce(F.col("group_median"), F.lit(fallback).cast("double"))
+    )
+    return present.unionByName(filled.select(df.columns))
+
+
+def impute_group_median(df: DataFrame, col: str, by: str) -> DataFrame:
+    """Nulls take their group's median, then the median of the filled column."""
+    medians = group_medians(df, col, by)
+    counts = _filled_counts(df, col, medians).groupBy("v").agg(F.sum("n").alias("n"))
+    return fill_from_groups(df, col, by, medians, weighted_median(counts, "v", "n"))
+
+
+def impute_median_int(df: DataFrame, col: str, fill: float | None = None, known: bool = False) -> DataFrame:
+    """Nulls take the column's median; then the column is truncated to int.
+
+    Pass ``known=True`` with ``fill`` when the median is already computed.
+    """
+    if not known:
+        fill = exact_median(df, col)
+    value = F.coalesce(F.col(col), F.lit(fill).cast("double"))
+    return df.withColumn(col, value.try_cast("int"))
 
 
 def global_fills(orders: DataFrame, medians: DataFrame) -> tuple[float | None, float | None]:
     """(price fallback, quantity fill): both global medians in one pass."""
     counts = (
-        _price_fill_counts(orders, medians).withColumn("series", F.lit("price"))
-        .unionByName(_quantity_counts(orders).withColumn("series", F.lit("quantity")))
+        _filled_counts(orders, "unit_price", medians).withColumn("series", F.lit("price"))
+        .unionByName(_value_counts(orders, "quantity").withColumn("series", F.lit("quantity")))
         .groupBy("series", "v")
         .agg(F.sum("n").alias("n"))
     )
@@ -207,39 +254,14 @@ def global_fills(orders: DataFrame, medians: DataFrame) -> tuple[float | None, f
     return found.get("price"), found.get("quantity")
 
 
-def filled_price_median(orders: DataFrame, medians: DataFrame) -> float | None:
-    """Median of the price column after the per-product fill."""
-    counts = _price_fill_counts(orders, medians).groupBy("v").agg(F.sum("n").alias("n"))
-    return weighted_median(counts, "v", "n")
+def impute_unit_price(orders: DataFrame) -> DataFrame:
+    """Null prices take their product's median, then the filled column's median."""
+    return impute_group_median(orders, "unit_price", "product_id")
 
 
-def impute_unit_price(
-    orders: DataFrame, medians: DataFrame | None = None, fallback: float | None = None
-) -> DataFrame:
-    """Null prices take their product's median, then the filled column's median.
-
-    The per-product medians are a product-sized table joined on
-    ``product_id``; adaptive execution broadcasts it when its measured size
-    is under the broadcast threshold and otherwise splits a hot product's
-    partition.  ``medians`` and ``fallback`` may be passed when already known.
-    """
-    medians = medians if medians is not None else product_price_medians(orders)
-    if fallback is None:
-        fallback = filled_price_median(orders, medians)
-    joined = orders.join(medians.select("product_id", "product_median"), "product_id", "left")
-    price = F.coalesce(F.col("unit_price"), F.col("product_median"), F.lit(fallback).cast("double"))
-    return joined.withColumn("unit_price", price).select(orders.columns)
-
-
-def impute_quantity(orders: DataFrame, fill: float | None = None, known: bool = False) -> DataFrame:
-    """Null quantities take the median quantity; then truncate to an integer.
-
-    Pass ``known=True`` with ``fill`` when the median is already computed.
-    """
-    if not known:
-        fill = exact_median(orders, "quantity")
-    qty = F.coalesce(F.col("quantity"), F.lit(fill).cast("double"))
-    return orders.withColumn("quantity", qty.try_cast("int"))
+def impute_quantity(orders: DataFrame) -> DataFrame:
+    """Null quantities take the median quantity; then truncate to an integer."""
+    return impute_median_int(orders, "quantity")
 
 
 def derive_revenue(orders: DataFrame) -> DataFrame:
@@ -266,11 +288,11 @@ ORDER_COLUMNS = (
 
 def clean_orders_from_parsed(parsed: DataFrame) -> DataFrame:
     """Imputation, key check and derived columns on parsed orders."""
-    medians = product_price_medians(parsed)
+    medians = group_medians(parsed, "unit_price", "product_id")
     price_fill, quantity_fill = global_fills(parsed, medians)
     return (
-        impute_unit_price(parsed, medians, price_fill)
-        .transform(impute_quantity, quantity_fill, True)
+        fill_from_groups(parsed, "unit_price", "product_id", medians, price_fill)
+        .transform(impute_median_int, "quantity", quantity_fill, True)
         .transform(drop_missing_keys)
         .transform(derive_revenue)
         .transform(derive_calendar)
