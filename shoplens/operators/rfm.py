@@ -1,9 +1,10 @@
 """RFM (recency, frequency, monetary) scoring and segments.
 
-Scores follow the reference report's direction: buckets are numbered along
-recency ascending and frequency and spend descending, so the most recent,
-most frequent and biggest spenders get 1, while the segment ladder treats 4
-and 5 as best.  The "Champions" are therefore the weakest customers.  Pass
+By default the scores run in the inverted direction the segment reports
+have always used: buckets are numbered along recency ascending and
+frequency and spend descending, so the most recent, most frequent and
+biggest spenders get 1, while the segment ladder treats 4 and 5 as best.
+The "Champions" are therefore the weakest customers.  Pass
 ``direction="conventional"`` for ``6 - score``.
 """
 
@@ -60,7 +61,7 @@ def _ties() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in TIE_BREAK]
 
 
-def rfm_scores(base: DataFrame, buckets: int = 5, direction: str = "reference") -> DataFrame:
+def rfm_scores(base: DataFrame, buckets: int = 5, direction: str = "inverted") -> DataFrame:
     """Add ``r_score``, ``f_score`` and ``m_score`` as equal-count buckets.
 
     Each is an exact global NTILE over all rows, computed without a
@@ -78,7 +79,7 @@ def rfm_scores(base: DataFrame, buckets: int = 5, direction: str = "reference")
     if direction == "conventional":
         for c in ("r_score", "f_score", "m_score"):
             scored = scored.withColumn(c, (F.lit(buckets + 1) - F.col(c)).cast("int"))
-    elif direction != "reference":
+    elif direction != "inverted":
         raise ValueError(f"unknown direction {direction!r}")
     return scored
 
