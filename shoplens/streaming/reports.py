@@ -6,7 +6,8 @@ repeated rows with its state store.  Each micro-batch then
 1. writes its new rows to the landing table as the partition
    ``batch=<id>``, replacing that partition, so replaying a batch after a
    failure rewrites the same files and never doubles a row, and
-2. refreshes the report from all landed rows and replaces the result table.
+2. refreshes the report from all landed rows and replaces the result table
+   (every ``refresh_every``-th batch, and once more when a run ends).
 
 The report is recomputed from the landed rows rather than updated in place
 because the cleaning fills missing prices and quantities from medians over
@@ -47,25 +48,35 @@ def start_refreshing_report(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_glob: str = ORDER_FILES,
+    refresh_every: int = 1,
 ) -> StreamingQuery:
     """Stream orders from ``source`` (default ``folder``) and keep ``report`` current.
 
     ``root`` holds the checkpoint, the landing table and the result table.
-    Customers and products are read from ``folder`` as tables.
+    Customers and products are read from ``folder`` as tables.  Landing is
+    incremental; the report is recomputed on every ``refresh_every``-th
+    batch, which bounds the refresh cost of a fast stream (call
+    :func:`refresh_report` after a run to bring the result up to date).
     """
-    landing, result = f"{root}/landing", f"{root}/result"
+    landing = f"{root}/landing"
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-        data = RetailData(batch.sparkSession, folder, raw_orders=_landed(batch.sparkSession, landing))
-        write_table(report(data), result)
+        if batch_id % refresh_every == 0:
+            refresh_report(batch.sparkSession, folder, report, root)
 
     rows = clean_intake(order_stream(spark, source or folder, file_glob, max_files_per_trigger))
-    writer = rows.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{root}/checkpoint")
+    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
+def refresh_report(spark: SparkSession, folder: str, report: Report, root: str) -> None:
+    """Recompute ``report`` from every landed row and replace the result table."""
+    data = RetailData(spark, folder, raw_orders=_landed(spark, f"{root}/landing"))
+    write_table(report(data), f"{root}/result")
+
+
 def report_result(spark: SparkSession, root: str) -> DataFrame:
     """The latest refreshed result of a report stream."""
     return read_table(spark, f"{root}/result")
@@ -74,6 +85,7 @@ def report_result(spark: SparkSession, root: str) -> DataFrame:
 def _run_report(spark: SparkSession, folder: str, report: Report, name: str) -> DataFrame:
     root = new_run_folder(spark, name)
     start_refreshing_report(spark, folder, report, root).awaitTermination()
+    refresh_report(spark, folder, report, root)
     return report_result(spark, root)
 
 

@@ -77,3 +77,17 @@ def test_streaming_reports_equal_batch(spark, odd_dir):
     _same(streams.streaming_cohort_activity(spark, odd_dir), reports.cohort_activity(spark, odd_dir))
     _same(streams.streaming_daily_revenue(spark, odd_dir), reports.daily_revenue(spark, odd_dir))
     _same(streams.streaming_overall_kpis(spark, odd_dir), reports.overall_kpis(spark, odd_dir))
+
+
+def test_sparse_refresh_catches_up_at_the_end(spark, odd_dir):
+    source = _split_source(spark, odd_dir, 3)
+    root = tempfile.mkdtemp(prefix="shoplens-stream-sparse-")
+
+    def report(d):
+        return kpis.overall_kpis(d.completed)
+
+    streams.start_refreshing_report(
+        spark, source, report, root, max_files_per_trigger=1, refresh_every=5
+    ).awaitTermination()
+    streams.refresh_report(spark, source, report, root)
+    _same(streams.report_result(spark, root), reports.overall_kpis(spark, odd_dir))
