@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shoplens.operators import audit, churn, cleaning, cohorts, rfm
 from shoplens.schemas import RAW_ORDERS
 
-# Dirty order lines: an exact repeat, a blank line, sentinel prices, a
-# missing quantity and discount, an impossible day, an unpadded date, and
-# rows without customer or product.
+# Dirty order lines, made up for this test: an exact repeat, a blank line,
+# sentinel prices, a missing quantity and discount, an impossible day, an
+# unpadded date, and rows without customer or product.
 DIRTY_ORDERS = [
     ("O1", "2023-03-05", "C1", "P1", "1", "100", "0", "Completed"),
     ("O1", "2023-03-05", "C1", "P1", "1", "100", "0", "Completed"),

@@ -1,4 +1,7 @@
-"""Column functions: tokens, text, dates, numbers and rounding."""
+"""Column functions: tokens, text, dates, numbers and rounding.
+
+The malformed dates, numbers and labels below are made up for these tests.
+"""
 
 from __future__ import annotations
 
