@@ -6,7 +6,6 @@ import datetime as dt
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.operators import audit, churn, cleaning, cohorts, rfm
 from shoplens.schemas import RAW_ORDERS

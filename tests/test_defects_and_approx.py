@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from shoplens.plans import jobs, reports, steps
+from shoplens.plans import jobs, reports
 from shoplens.plans.data import RetailData
 from shoplens.operators import defects
 

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.plans import jobs, reports, steps
 from shoplens.sources.tables import read_table

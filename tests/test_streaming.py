@@ -8,7 +8,6 @@ import time
 from pyspark.sql import functions as F
 
 from shoplens.plans import reports, steps
-from shoplens.plans.data import RetailData
 from shoplens.operators import kpis
 from shoplens.sources.raw import read_raw_table
 from shoplens.streaming import reports as streams
