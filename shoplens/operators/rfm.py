@@ -113,6 +113,34 @@ def rfm_full(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> Data
     return rfm_classify(rfm_scores(rfm_base(completed, customers, as_of))).select(*RFM_FULL_COLUMNS)
 
 
+def segments_as_of(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each customer row's segment scored on the orders dated before ``as_of``."""
+    dated = completed.where(F.col("order_date") < F.lit(as_of))
+    return rfm_full(dated, customers, as_of).select(*TIE_BREAK, "rfm_segment")
+
+
+def segment_transitions(
+    completed: DataFrame, customers: DataFrame, before: dt.date, after: dt.date
+) -> DataFrame:
+    """Customers moving from each segment at ``before`` to each at ``after``.
+
+    Both dates score only the orders dated before them, over everyone
+    present then.  A null ``from_segment`` is a customer new since
+    ``before``.  The two segment tables are stacked and grouped on the
+    customer-row key (nulls group together), so no outer join is needed.
+    """
+    was = segments_as_of(completed, customers, before).select(
+        *TIE_BREAK, F.col("rfm_segment").alias("from_segment"), F.lit(None).cast("string").alias("to_segment")
+    )
+    now = segments_as_of(completed, customers, after).select(
+        *TIE_BREAK, F.lit(None).cast("string").alias("from_segment"), F.col("rfm_segment").alias("to_segment")
+    )
+    per_customer = was.unionByName(now).groupBy(*TIE_BREAK).agg(
+        F.max("from_segment").alias("from_segment"), F.max("to_segment").alias("to_segment")
+    )
+    return per_customer.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def rfm_summary(full: DataFrame) -> DataFrame:
     """Per segment: customers and rounded means of recency, frequency, spend."""
     return full.groupBy("rfm_segment").agg(

@@ -8,6 +8,8 @@ median fills and global rankings, run while the plan is built).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import churn as churn_ops
@@ -72,6 +74,14 @@ def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_summary(_rfm_full(RetailData(spark, folder)))
 
 
+def segment_transitions(spark: SparkSession, folder: str, before=None, after=None) -> DataFrame:
+    """Customers moving between RFM segments from half a year before the reporting date to it."""
+    d = RetailData(spark, folder)
+    after = after or d.as_of
+    before = before or dt.date(after.year - (after.month <= 6), (after.month - 7) % 12 + 1, 1)
+    return rfm.segment_transitions(d.completed, d.customers, before, after)
+
+
 def rfm_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded per-segment profile."""
     return rfm.rfm_segment_profile(_rfm_full(RetailData(spark, folder)))

@@ -164,3 +164,20 @@ def test_products_keep_repeats_and_type_prices(spark):
     assert len(rows) == 4
     assert sorted((r.product_id, r.base_price) for r in rows if r.product_id != "P1") == [("P2", None), ("P3", None)]
     assert {r.base_price for r in rows if r.product_id == "P1"} == {1589.0}
+
+
+def test_segment_transitions_counts_every_customer_once(spark):
+    customers = spark.createDataFrame(
+        [(f"C{i}", f"n{i}", "Gold", "R", "Online", f"e{i}") for i in range(6)],
+        "customer_id string, full_name string, tier string, region string, channel string, email string",
+    )
+    orders = spark.createDataFrame(
+        [(f"C{i}", dt.date(2024, 1 + i, 5), float(10 * (i + 1)), "Completed") for i in range(4)]
+        + [("C4", dt.date(2025, 3, 1), 5.0, "Completed"), ("C5", dt.date(2025, 5, 1), 7.0, "Completed"),
+           ("C0", dt.date(2025, 4, 1), 3.0, "Completed")],
+        "customer_id string, order_date date, revenue double, status string",
+    )
+    rows = rfm.segment_transitions(orders, customers, dt.date(2025, 1, 1), dt.date(2025, 7, 1)).collect()
+    assert sum(r.customers for r in rows) == 6
+    assert sum(r.customers for r in rows if r.from_segment is None) == 2
+    assert all(r.to_segment is not None for r in rows)
