@@ -461,3 +461,28 @@ UNION ALL SELECT 'orders', 'missing_customer', missing_customer FROM defects"""
 RUN_QUERY_SQL = _ALL + """SELECT status, count(*) AS orders, count(DISTINCT customer_id) AS customers,
   round(sum(CAST(revenue AS DECIMAL(38,2))), 2) AS revenue
 FROM orders_clean GROUP BY status"""
+
+
+def _rfm_cte_as_of(suffix: str, as_of: str) -> str:
+    """The RFM statements scored on the completed orders dated before ``as_of``."""
+    cte = RFM_CTE
+    for name in ("customer_rows", "rfm_base", "rfm_scored", "rfm_full"):
+        cte = cte.replace(name, f"{name}_{suffix}")
+    cte = cte.replace("FROM completed o", f"FROM completed_{suffix} o")
+    return cte.replace("DATE '2025-07-01'", f"DATE '{as_of}'")
+
+
+SEGMENT_TRANSITIONS_SQL = _ALL + """,
+completed_was AS (SELECT * FROM completed WHERE order_date < DATE '2025-01-01'),
+completed_now AS (SELECT * FROM completed WHERE order_date < DATE '2025-07-01'),
+""" + _rfm_cte_as_of("was", "2025-01-01") + ",\n" + _rfm_cte_as_of("now", "2025-07-01") + """
+SELECT from_segment, to_segment, count(*) AS customers FROM (
+  SELECT customer_id, email, full_name, tier, region, channel,
+         max(from_segment) AS from_segment, max(to_segment) AS to_segment
+  FROM (SELECT customer_id, email, full_name, tier, region, channel,
+               rfm_segment AS from_segment, CAST(NULL AS VARCHAR) AS to_segment FROM rfm_full_was
+        UNION ALL
+        SELECT customer_id, email, full_name, tier, region, channel,
+               CAST(NULL AS VARCHAR), rfm_segment FROM rfm_full_now)
+  GROUP BY customer_id, email, full_name, tier, region, channel)
+GROUP BY from_segment, to_segment"""

@@ -55,6 +55,7 @@ CASES = [
 
 MORE_CASES = [
     (reports.rfm_segment_profile, sql.RFM_SEGMENT_PROFILE_SQL),
+    (reports.segment_transitions, sql.SEGMENT_TRANSITIONS_SQL),
     (reports.filter_segments, sql.FILTER_SEGMENTS_SQL),
     (reports.customer_profile, sql.CUSTOMER_PROFILE_SQL),
     (reports.segment_churn_crosstab, sql.SEGMENT_CHURN_CROSSTAB_SQL),
