@@ -1,0 +1,18 @@
+"""Written tables between the steps of a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shoplens.storage import new_run_folder
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in the session's shared folder and read back.
+
+    Later steps read it instead of computing it again, also after the loss of
+    an executor.
+    """
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
