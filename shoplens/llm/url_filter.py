@@ -70,10 +70,10 @@ def _entry(gram: Column) -> Column:
 
 
 def train(urls: DataFrame) -> DataFrame:
-    """One row: ``weights``, the log ratio of both models for each table entry.
+    """The log ratio of both models for each table ``entry`` seen.
 
-    ``urls`` has ``url`` and ``accepted`` (boolean).  Entries never seen are
-    null.  The table has a fixed size, whatever the number of URLs.
+    ``urls`` has ``url`` and ``accepted`` (boolean).  The table has a fixed
+    number of entries at most, whatever the number of URLs.
     """
     def pair(order: int) -> Column:
         context = F.xxhash64(F.lit(order), *(f"c{k}" for k in range(order, 0, -1)))
@@ -108,16 +108,18 @@ def train(urls: DataFrame) -> DataFrame:
         )
         every = known if k == 0 else every.unionAll(known)
     ratio = F.log(F.col("good_p") / F.col("bad_p"))
-    filled = every.groupBy(_entry(F.col("gram")).alias("entry")).agg(F.max_by(ratio, F.struct("n", "gram")).alias("ratio"))
-    table = urls.sparkSession.range(ENTRIES).select(F.col("id").cast("int").alias("entry")).join(filled, "entry", "left")
-    pairs = F.sort_array(F.collect_list(F.struct("entry", "ratio")))
-    return table.agg(F.transform(pairs, lambda e: e["ratio"]).alias("weights"))
+    best = F.max_by(ratio, F.struct("n", "gram")).alias("ratio")
+    return staged(every.groupBy(_entry(F.col("gram")).alias("entry")).agg(best), "url-model")
 
 
-def mean_ratios(urls: DataFrame, weights: Column) -> DataFrame:
+def mean_ratios(urls: DataFrame, model: DataFrame) -> DataFrame:
     """The distinct non-empty ``url`` values with their mean log ratio."""
-    longest = F.coalesce(*(F.get(weights, _entry(_gram(k))) for k in range(ORDER, -1, -1)), F.lit(0.0))
-    return _letters(urls.select("url").distinct()).groupBy("url").agg(F.avg(longest).alias("ratio"))
+    letters = _letters(urls.select("url").distinct())
+    letters = letters.select("url", *(_entry(_gram(k)).alias(f"entry{k}") for k in range(ORDER + 1)))
+    for k in range(ORDER + 1):
+        letters = letters.join(F.broadcast(model.toDF(f"entry{k}", f"ratio{k}")), f"entry{k}", "left")
+    longest = F.coalesce(*(f"ratio{k}" for k in range(ORDER, -1, -1)), F.lit(0.0))
+    return letters.groupBy("url").agg(F.avg(longest).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
@@ -139,9 +141,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     marked = known.where(F.col("rule").isNotNull()).select(
         F.col("_judged").alias("url"), (F.col("_verdict") == "allow").alias("accepted")
     )
-    weights = train(marked).select(F.to_json("weights")).first()[0]
-    model = F.from_json(F.lit(weights), "array<double>")  # folded to a constant
-    ratios = staged(mean_ratios(known.select(F.col("_judged").alias("url")), model), "url-ratios")
+    ratios = staged(mean_ratios(known.select(F.col("_judged").alias("url")), train(marked)), "url-ratios")
     centres = marked.join(ratios, "url").groupBy("accepted").agg(F.avg("ratio")).collect()
     threshold = sum(mean for _, mean in centres) / 2 if len(centres) == 2 else float("-inf")
     passes = F.coalesce(F.col("ratio"), F.lit(float("inf"))) >= threshold
