@@ -118,8 +118,21 @@ def _similar(common: Column, size: Column, other: Column, percent: int) -> Colum
     return 100 * common >= percent * (size + other - common)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, keys: DataFrame, texts: DataFrame, make_sets, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are similar enough.
+
+    Whole sets are made only for the texts in question, which a filter of their
+    ``keys`` picks from all ``texts``.
+    """
+    pairs = staged(pairs, "open-pairs")
+    asked = pairs.select("a").unionAll(pairs.select("b")).distinct().join(keys, F.col("a") == F.col("set"))
+    keys_of = lambda batch: iter([batch["key"].to_numpy().view(np.uint64)])
+    wanted = build_filter(asked.select("key"), keys_of, 2 * pairs.count())
+    wanted = pairs.sparkSession.sparkContext.broadcast(wanted)
+
+    @F.arrow_udf("boolean")
+    def is_wanted(keys: pa.Array) -> pa.Array:
+        return pa.array(wanted.value.levels(keys.to_numpy().view(np.uint64)) > 0)
 
     @F.arrow_udf("int")
     def common(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -129,10 +142,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         )
         return pa.array(both, pa.int32())
 
+    sets = make_sets(texts.where(is_wanted("key")), True).select("set", "shingles").dropDuplicates(["set"])
+    sets = staged(sets, "whole-sets")
     side = lambda name: sets.select(F.col("set").alias(name), F.col("shingles").alias(f"{name}_set"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    joined = joined.select("a", "b", F.size("a_set").alias("n"), F.size("b_set").alias("m"), common("a_set", "b_set").alias("common"))
-    return joined.where(_similar(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b")
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", F.size("a_set").alias("n"), F.size("b_set").alias("m"), common("a_set", "b_set").alias("common")
+    )
+    return staged(joined.where(_similar(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b"), "set-links")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -150,33 +166,27 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     known = staged(make_sets(keyed, False), "shingle-sets")
 
     # One text stands for all texts with the same set.
-    chosen = known.where("size > 0").groupBy("set").agg(F.min("key").alias("key"))
+    chosen = staged(known.where("size > 0").groupBy("set").agg(F.min("key").alias("key")), "set-keys")
     entries = known.join(chosen, ["set", "key"], "left_semi").dropDuplicates(["set"])
     entries = entries.select("set", "key", "size", F.posexplode("shingles").alias("at", "shingle"))
     listed = Window.partitionBy("shingle")
     lists = (
         entries.withColumn("n", F.count("*").over(listed))
-        .withColumn("leader", F.first("set").over(listed.orderBy("at", "set")))
+        .withColumn("leader", F.first(F.struct("set", "size", "at")).over(listed.orderBy("at", "set")))
         .where("n > 1")
         .drop("n")
     )
     lists = staged(lists, "shingle-lists")
 
-    n = lists.count()
-    listed_keys = build_filter(
-        lists.select("key").distinct(), lambda batch: iter([batch["key"].to_numpy().view(np.uint64)]), n
+    reach = F.least(F.col("size") - F.col("at"), F.col("leader.size") - F.col("leader.at"))
+    votes = (
+        lists.where(F.col("leader.set") != F.col("set"))
+        .where(_similar(reach, F.col("size"), F.col("leader.size"), percent))
+        .groupBy("set", F.col("leader.set").alias("leader"))
+        .count()
     )
-    listed_keys = docs.sparkSession.sparkContext.broadcast(listed_keys)
-
-    @F.arrow_udf("boolean")
-    def is_listed(keys: pa.Array) -> pa.Array:
-        return pa.array(listed_keys.value.levels(keys.to_numpy().view(np.uint64)) > 0)
-
-    sets = staged(make_sets(keyed.where(is_listed("key")), True).select("set", "shingles").dropDuplicates(["set"]), "whole-sets")
-
-    votes = lists.where(F.col("leader") != F.col("set")).groupBy("set", "leader").count()
     led = votes.groupBy(F.col("set").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    links = staged(_verified(led, sets, percent), "set-links")
+    links = _verified(led, chosen, keyed, make_sets, percent)
 
     groups = connected_components(links)
     grouped = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
@@ -192,7 +202,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
         .distinct()
     )
-    links = links.unionAll(_verified(open_pairs, sets, percent))
+    links = links.unionAll(_verified(open_pairs, chosen, keyed, make_sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "set")
 
     placed = known.select("key", "set", "size").distinct().join(groups, "set", "left").select(
