@@ -26,7 +26,7 @@ from shoplens.llm.staging import staged
 from shoplens.llm.words import Words, mix, read_words, window_hashes
 
 #: Counters by which shingles are ordered; they only set the speed.
-CELLS = 1 << 18
+CELLS = 1 << 21
 
 
 def _shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,14 +51,14 @@ def shingle_counts(texts: DataFrame, length: int) -> np.ndarray:
         for batch in batches:
             for words in read_words(batch["text"]):
                 np.add(total, np.bincount(_cell(_shingles(words, length)[1]), minlength=CELLS), out=total)
-        parts = pa.array([p.tobytes() for p in np.split(total, blocks)], pa.binary())
+        parts = pa.array([p.astype(np.int32).tobytes() for p in np.split(total, blocks)], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), parts], ["block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, part in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(part, np.int64)
+                sums[block] = sums.get(block, np.int64(0)) + np.frombuffer(part, np.int32)
         parts = pa.array([s.tobytes() for s in sums.values()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), parts], ["block", "counts"])
 
