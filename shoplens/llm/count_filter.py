@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 
 from shoplens.llm.words import mix
 
-#: Largest filter, in bits: 128 MB.
-MOST_BITS = 1 << 30
+#: Largest filter, in bits: 64 MB.
+MOST_BITS = 1 << 29
 #: Bits for each key occurrence, below that size.
-_BITS_PER_KEY = 4
+_BITS_PER_KEY = 2
 #: Keys that a task gathers before it sends their counts on, and that one
 #: segment is built from.
 _GATHERED = 1 << 21
