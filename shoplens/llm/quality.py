@@ -75,9 +75,9 @@ class QualityModel:
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, dimensions: int = 8, epochs: int = 6, rate: float = 1.0
+    texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 16000, rate: float = 1.0
 ) -> QualityModel:
-    """Learn from texts labelled 0 or 1.
+    """Learn from texts labelled 0 or 1, each seen equally often in ``steps``.
 
     The result depends only on the rows and their order.  Without rows every
     text scores 0.5.
@@ -91,6 +91,7 @@ def train(
     rng = np.random.default_rng(11)
     vectors = rng.uniform(-1, 1, (1 << BUCKET_BITS, dimensions)).astype(np.float32) / dimensions
     layer, bias = np.zeros((dimensions, 2), np.float32), np.zeros(2, np.float32)
+    epochs = -(-steps // max(len(documents), 1)) if documents else 0
     steps, done = epochs * len(documents), 0
     for _ in range(epochs):
         for i in rng.permutation(len(documents)):
