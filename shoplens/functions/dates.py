@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 # yyyy-M-d, M/d/yyyy, d-M-yyyy, yyyy/M/d.  Month and day take one or two
 # digits, the year exactly four.
 ORDER_DATE_PATTERNS = (
-    ("yyyy-M-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", ("y", "m", "d")),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("m", "d", "y")),
-    ("d-M-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", ("d", "m", "y")),
-    ("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})$", ("y", "m", "d")),
+    ("yyyy-M-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})\z", ("y", "m", "d")),
+    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", ("m", "d", "y")),
+    ("d-M-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})\z", ("d", "m", "y")),
+    ("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})\z", ("y", "m", "d")),
 )
 
 ISO_DATE_PATTERN = ORDER_DATE_PATTERNS[:1]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent.  "1d", "NaN", "Infinity" and padded text do not match,
 # although a plain cast would accept some of them.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_decimal(col: Column | str) -> Column:

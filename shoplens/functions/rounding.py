@@ -54,8 +54,8 @@ def round_revenue(x: Column) -> Column:
 
 
 def money(col: Column | str) -> Column:
-    """A 2-place money double as an exact decimal."""
-    return _col(col).cast(MONEY)
+    """A 2-place money double as an exact decimal; null if it is too large for one."""
+    return _col(col).try_cast(MONEY)
 
 
 def money_cents(col: Column | str) -> Column:

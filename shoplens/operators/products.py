@@ -74,7 +74,7 @@ def top_products(product_rev: DataFrame, k: int = 10) -> DataFrame:
     and merges only those, so no task sees every product.
     """
     order = [
-        F.col("total_revenue").desc_nulls_first(),
+        F.col("total_revenue").desc_nulls_last(),
         F.col("category").asc_nulls_last(),
         F.col("product_name").asc_nulls_last(),
     ]

@@ -120,42 +120,12 @@ def add_ntile(
     ).drop("_before", "_total")
 
 
-# Up to this many distinct (series, value) pairs, medians are read on the
-# driver from the collected counts; beyond it they are found by histogram
-# refinement, and failing that by the distributed positioning above.
-SMALL_COUNTS = 10_000
-# Buckets per histogram pass, and passes before falling back.
-HISTOGRAM_BUCKETS = 4096
-HISTOGRAM_PASSES = 8
-
-
-def _middle(pairs: list[tuple[float, int]]) -> float | None:
-    """Median of a multiset given as sorted (value, count) pairs."""
-    total = sum(n for _, n in pairs)
-    if total == 0:
-        return None
-    lo_rank, hi_rank = (total - 1) // 2, total // 2
-    seen, lo, hi = 0, None, None
-    for value, n in pairs:
-        if lo is None and lo_rank < seen + n:
-            lo = value
-        if hi_rank < seen + n:
-            hi = value
-            break
-        seen += n
-    return lo if lo == hi else (lo + hi) / 2.0
-
-
-def weighted_medians(
-    counts: DataFrame, series_col: str, value_col: str, weight_col: str,
-    small_limit: int = SMALL_COUNTS,
-) -> dict:
+def weighted_medians(counts: DataFrame, series_col: str, value_col: str, weight_col: str) -> dict:
     """Exact median per series of multisets given as (series, value, count) rows.
 
     For an even count the median is the mean of the two middle values.  The
-    count rows are first checked against ``small_limit``: a table that small
-    is read on the driver; a larger one is positioned along (series, value)
-    by the distributed ranking, and only the middle rows come back.
+    rows are positioned along (series, value) by the distributed ranking, and
+    only the middle rows come back.
     """
     rows = checkpoint(
         counts.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0)).select(
@@ -163,125 +133,7 @@ def weighted_medians(
             F.col(weight_col).cast("long").alias("n"),
         )
     )
-    stats = rows.groupBy("s").agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("w"),
-        F.count(F.lit(1)).alias("k"),
-    ).collect()
-    if sum(r.k for r in stats) <= small_limit:
-        grouped: dict = {}
-        for r in rows.collect():
-            grouped.setdefault(r.s, []).append((r.v, r.n))
-        return {s: _middle(sorted(pairs)) for s, pairs in grouped.items()}
-    found = _histogram_medians(rows, small_limit, stats=stats)
-    return found if found is not None else _distributed_medians(rows)
-
-
-def _value_at_rank(pairs: list[tuple[float, int]], rank: int) -> float:
-    seen = 0
-    for value, n in sorted(pairs):
-        if rank < seen + n:
-            return value
-        seen += n
-    raise ValueError("rank beyond the total weight")
-
-
-def _histogram_medians(
-    rows: DataFrame,
-    small_limit: int,
-    buckets: int = HISTOGRAM_BUCKETS,
-    max_passes: int = HISTOGRAM_PASSES,
-    stats: list | None = None,
-) -> dict | None:
-    """Middle values by histogram refinement over (s, v, n) rows.
-
-    Each target (a series and one of its two middle ranks) keeps a value
-    range known to hold it and the weight below that range.  A pass counts
-    every open target's rows in ``buckets`` equal-width buckets of its range
-    (one aggregate job for all targets, at most ``buckets`` rows back per
-    target), walks the bucket weights to the bucket holding the rank, and
-    narrows the range to that bucket's smallest and largest value.  A range
-    with one value, or with at most ``small_limit`` distinct values (read
-    back and walked exactly), ends the search.  Returns None when
-    ``max_passes`` do not suffice.
-    """
-    if stats is None:
-        stats = rows.groupBy("s").agg(
-            F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("w")
-        ).collect()
-    targets = {}
-    for r in stats:
-        for rank in {(r.w - 1) // 2, r.w // 2}:
-            targets[(r.s, rank)] = {"lo": r.lo, "hi": r.hi, "below": 0, "value": None}
-
-    def inside(lo, hi, series):
-        return rows.where((F.col("s") == F.lit(series)) & F.col("v").between(F.lit(lo), F.lit(hi)))
-
-    for _ in range(max_passes):
-        for t in targets.values():
-            if t["value"] is None and t["lo"] == t["hi"]:
-                t["value"] = t["lo"]
-        open_keys = [k for k, t in targets.items() if t["value"] is None]
-        if not open_keys:
-            break
-        parts = []
-        for i, (series, _rank) in enumerate(open_keys):
-            t = targets[(series, _rank)]
-            width = F.lit(t["hi"]) - F.lit(t["lo"])
-            bucket = F.least(
-                F.greatest(F.floor((F.col("v") - F.lit(t["lo"])) / width * buckets), F.lit(0)),
-                F.lit(buckets - 1),
-            )
-            parts.append(
-                inside(t["lo"], t["hi"], series)
-                .groupBy(bucket.alias("b"))
-                .agg(
-                    F.sum("n").alias("w"), F.count(F.lit(1)).alias("k"),
-                    F.min("v").alias("lo"), F.max("v").alias("hi"),
-                )
-                .withColumn("target", F.lit(i))
-            )
-        hist = parts[0]
-        for part in parts[1:]:
-            hist = hist.unionByName(part)
-        by_target: dict = {}
-        for h in hist.collect():
-            by_target.setdefault(h.target, []).append(h)
-        bands = {}
-        for i, key in enumerate(open_keys):
-            t, rank = targets[key], key[1]
-            seen = t["below"]
-            for h in sorted(by_target.get(i, []), key=lambda h: h.b):
-                if rank < seen + h.w:
-                    t.update(lo=h.lo, hi=h.hi, below=seen)
-                    if h.lo == h.hi:
-                        t["value"] = h.lo
-                    elif h.k <= small_limit:
-                        bands[i] = key
-                    break
-                seen += h.w
-        if bands:
-            band_parts = [
-                inside(targets[key]["lo"], targets[key]["hi"], key[0])
-                .select("v", "n", F.lit(i).alias("target"))
-                for i, key in bands.items()
-            ]
-            band = band_parts[0]
-            for part in band_parts[1:]:
-                band = band.unionByName(part)
-            pairs: dict = {}
-            for r in band.collect():
-                pairs.setdefault(r.target, []).append((r.v, r.n))
-            for i, key in bands.items():
-                t = targets[key]
-                t["value"] = _value_at_rank(pairs[i], key[1] - t["below"])
-    if any(t["value"] is None for t in targets.values()):
-        return None
-    out = {}
-    for r in stats:
-        lo = targets[(r.s, (r.w - 1) // 2)]["value"]
-        hi = targets[(r.s, r.w // 2)]["value"]
-        out[r.s] = lo if lo == hi else (lo + hi) / 2.0
-    return out
+    return _distributed_medians(rows)
 
 
 def _distributed_medians(rows: DataFrame) -> dict:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning
 from shoplens.sources.raw import RawTables, read_raw_table, read_raw_tables
+from shoplens.storage import staged
 
 # The usual reporting date: the day after the last day of the order span.
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -73,10 +74,8 @@ class RetailData:
 
     @cached_property
     def parsed_orders(self) -> DataFrame:
-        """Deduplicated, parsed orders, checkpointed: every later step reads them."""
-        from shoplens.storage import checkpoint
-
-        return checkpoint(cleaning.parse_orders(self.deduped_orders))
+        """Deduplicated, parsed orders, written once: later steps read the columns they need."""
+        return staged(cleaning.parse_orders(self.deduped_orders), "parsed-orders")
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -200,9 +200,9 @@ PRODUCT_REVENUE_CTE = f"""product_rev AS (
 PRODUCT_REVENUE_SQL = _ALL + ", " + PRODUCT_REVENUE_CTE + " SELECT * FROM product_rev"
 
 TOP_PRODUCTS_SQL = _ALL + ", " + PRODUCT_REVENUE_CTE + """ SELECT *, CAST(row_number() OVER (
-  ORDER BY total_revenue DESC NULLS FIRST, category ASC NULLS LAST, product_name ASC NULLS LAST) AS INTEGER) AS rank
+  ORDER BY total_revenue DESC NULLS LAST, category ASC NULLS LAST, product_name ASC NULLS LAST) AS INTEGER) AS rank
 FROM product_rev
-ORDER BY total_revenue DESC NULLS FIRST, category ASC NULLS LAST, product_name ASC NULLS LAST
+ORDER BY total_revenue DESC NULLS LAST, category ASC NULLS LAST, product_name ASC NULLS LAST
 LIMIT 10"""
 
 MONTHLY_REVENUE_SQL = _ALL + """SELECT order_year, order_month, count(*) AS orders,

@@ -8,14 +8,16 @@ median fills and global rankings, run while the plan is built).
 
 from __future__ import annotations
 
-import datetime as dt
-
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import churn as churn_ops
 from shoplens.operators import cohorts as cohort_ops
 from shoplens.operators import joins, kpis, products, rfm
 from shoplens.plans.data import RetailData
+from shoplens.sources.csv_files import read_result_csv, write_csv
+from shoplens.storage import new_run_folder
 
 ALL_SEGMENTS = tuple(r[0] for r in rfm.SEGMENT_RULES) + (rfm.DEFAULT_SEGMENT,)
 ALL_STATUSES = tuple(churn_ops.STATUS_ICONS)
@@ -44,6 +46,13 @@ def orders_with_products(spark: SparkSession, folder: str) -> DataFrame:
 # --- RFM -----------------------------------------------------------------
 
 
+def _saved(df: DataFrame, name: str, *order) -> DataFrame:
+    """Write a report's result file in ``order``, in a folder of its own, and return its rows."""
+    path = f"{new_run_folder(df.sparkSession, name)}/{name}.csv"
+    write_csv(df.orderBy(*order), path)
+    return read_result_csv(df.sparkSession, path, df.schema)
+
+
 def _rfm_full(d: RetailData) -> DataFrame:
     return rfm.rfm_full(d.completed, d.customers, d.as_of)
 
@@ -66,19 +75,20 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_full(spark: SparkSession, folder: str) -> DataFrame:
     """The per-customer RFM table with scores, code, average and segment."""
-    return _rfm_full(RetailData(spark, folder))
+    return _saved(_rfm_full(RetailData(spark, folder)), "rfm_analysis", F.desc("monetary"), "customer_id")
 
 
 def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and rounded means per RFM segment."""
-    return rfm.rfm_summary(_rfm_full(RetailData(spark, folder)))
+    summary = rfm.rfm_summary(_rfm_full(RetailData(spark, folder)))
+    return _saved(summary, "rfm_summary", F.desc("total_revenue"), "rfm_segment")
 
 
 def segment_transitions(spark: SparkSession, folder: str, before=None, after=None) -> DataFrame:
     """Customers moving between RFM segments from half a year before the reporting date to it."""
     d = RetailData(spark, folder)
     after = after or d.as_of
-    before = before or dt.date(after.year - (after.month <= 6), (after.month - 7) % 12 + 1, 1)
+    before = before or (pd.Timestamp(after) - pd.DateOffset(months=6)).date()
     return rfm.segment_transitions(d.completed, d.customers, before, after)
 
 
@@ -106,12 +116,14 @@ def customer_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Customers silent over 90 days with their churn status."""
-    return churn_ops.churn_risk(_stats(RetailData(spark, folder)))
+    risk = churn_ops.churn_risk(_stats(RetailData(spark, folder)))
+    return _saved(risk, "churn_risk", F.desc("total_spent"), F.desc("days_since_order"), "customer_id")
 
 
 def churn_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, spend and silence per churn status."""
-    return churn_ops.churn_summary(churn_ops.churn_risk(_stats(RetailData(spark, folder))))
+    summary = churn_ops.churn_summary(churn_ops.churn_risk(_stats(RetailData(spark, folder))))
+    return _saved(summary, "churn_summary", F.desc("total_spent"), "churn_status")
 
 
 def churn_worklist(spark: SparkSession, folder: str, statuses=ALL_STATUSES) -> DataFrame:
@@ -126,7 +138,8 @@ def churn_worklist(spark: SparkSession, folder: str, statuses=ALL_STATUSES) -> D
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, customers, order value and discount per category."""
     d = RetailData(spark, folder)
-    return products.category_revenue(d.completed, d.products)
+    revenue = products.category_revenue(d.completed, d.products)
+    return _saved(revenue, "category_revenue", F.desc("total_revenue"), "category")
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +157,8 @@ def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` best product names by revenue, ranked."""
     d = RetailData(spark, folder)
-    return products.top_products(products.product_revenue(d.completed, d.products), k)
+    top = products.top_products(products.product_revenue(d.completed, d.products), k)
+    return _saved(top, "top_products", "rank")
 
 
 def flag_top_products(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -180,12 +194,14 @@ def _retention(d: RetailData) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse monthly retention for the first twelve months."""
-    return _retention(RetailData(spark, folder))
+    retention = _retention(RetailData(spark, folder))
+    return _saved(retention, "cohort_retention", *retention.columns[:2])
 
 
 def cohort_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Retention as cohort by offset, gaps null."""
-    return cohort_ops.cohort_pivot(_retention(RetailData(spark, folder)))
+    pivot = cohort_ops.cohort_pivot(_retention(RetailData(spark, folder)))
+    return _saved(pivot, "cohort_pivot", pivot.columns[0])
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,11 +26,11 @@ def order_stream(
     file_glob: str = ORDER_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw order rows of the Parquet files in ``source`` matching ``file_glob``."""
-    reader = spark.readStream.schema(RAW_ORDERS).option("pathGlobFilter", file_glob)
+    """Raw order rows of the Parquet files and folders in ``source`` that match ``file_glob``."""
+    reader = spark.readStream.schema(RAW_ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(f"{source}/{file_glob}")
 
 
 def clean_intake(stream: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ repeated rows with its state store.  Each micro-batch then
    ``batch=<id>``, replacing that partition, so replaying a batch after a
    failure rewrites the same files and never doubles a row, and
 2. refreshes the report from all landed rows and replaces the result table
-   (every ``refresh_every``-th batch, and once more when a run ends).
+   (after every batch).
 
 The report is recomputed from the landed rows rather than updated in place
 because the cleaning fills missing prices and quantities from medians over
@@ -48,22 +48,19 @@ def start_refreshing_report(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_glob: str = ORDER_FILES,
-    refresh_every: int = 1,
 ) -> StreamingQuery:
     """Stream orders from ``source`` (default ``folder``) and keep ``report`` current.
 
     ``root`` holds the checkpoint, the landing table and the result table.
     Customers and products are read from ``folder`` as tables.  Landing is
-    incremental; the report is recomputed on every ``refresh_every``-th
-    batch, which bounds the refresh cost of a fast stream (call
-    :func:`refresh_report` after a run to bring the result up to date).
+    incremental; the report is recomputed after every batch, so the result
+    always covers all landed rows.
     """
     landing = f"{root}/landing"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-        if batch_id % refresh_every == 0:
-            refresh_report(batch.sparkSession, folder, report, root)
+        refresh_report(batch.sparkSession, folder, report, root)
 
     rows = clean_intake(order_stream(spark, source or folder, file_glob, max_files_per_trigger))
     writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
@@ -84,8 +81,10 @@ def report_result(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_report(spark: SparkSession, folder: str, report: Report, name: str) -> DataFrame:
     root = new_run_folder(spark, name)
-    start_refreshing_report(spark, folder, report, root).awaitTermination()
-    refresh_report(spark, folder, report, root)
+    query = start_refreshing_report(spark, folder, report, root)
+    query.awaitTermination()
+    if not any(progress["numInputRows"] for progress in query.recentProgress):
+        refresh_report(spark, folder, report, root)  # no batch ran on an empty export
     return report_result(spark, root)
 
 

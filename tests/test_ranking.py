@@ -38,8 +38,7 @@ def test_weighted_positions_sum_weights_before(spark):
     assert got == {1.0: 0, 2.0: 5, 3.0: 6, 10.0: 8}
 
 
-@pytest.mark.parametrize("small_limit", [0, 10_000])
-def test_weighted_medians_match_statistics_median(spark, small_limit):
+def test_weighted_medians_match_statistics_median(spark):
     rng = random.Random(7)
     series = {
         "odd": [rng.choice([1.5, 2.0, 2.25, 9.0]) for _ in range(101)],
@@ -54,23 +53,6 @@ def test_weighted_medians_match_statistics_median(spark, small_limit):
             counts[v] = counts.get(v, 0) + 1
         rows.extend((name, v, n) for v, n in counts.items())
     df = spark.createDataFrame(rows, "s string, v double, n long")
-    got = weighted_medians(df, "s", "v", "n", small_limit=small_limit)
+    got = weighted_medians(df, "s", "v", "n")
     for name, values in series.items():
         assert got[name] == pytest.approx(statistics.median(values), abs=1e-12), name
-
-
-def test_histogram_refinement_and_fallback_agree(spark):
-    from shoplens.operators import ranking
-
-    rng = random.Random(11)
-    values = [round(rng.lognormvariate(7, 1.5), 2) for _ in range(3000)] + [1e9, -5.0]
-    counts = {}
-    for v in values:
-        counts[v] = counts.get(v, 0) + 1
-    df = spark.createDataFrame([("p", v, n) for v, n in counts.items()], "s string, v double, n long")
-    expected = statistics.median(values)
-    rows = df.select("s", "v", "n")
-    assert ranking._histogram_medians(rows, 50, buckets=8)["p"] == pytest.approx(expected, abs=1e-12)
-    assert ranking._histogram_medians(rows, 0, buckets=4, max_passes=64)["p"] == pytest.approx(expected, abs=1e-12)
-    assert ranking._histogram_medians(rows, 0, buckets=2, max_passes=1) is None
-    assert ranking._distributed_medians(rows)["p"] == pytest.approx(expected, abs=1e-12)

@@ -78,7 +78,7 @@ def test_streaming_reports_equal_batch(spark, odd_dir):
     _same(streams.streaming_overall_kpis(spark, odd_dir), reports.overall_kpis(spark, odd_dir))
 
 
-def test_sparse_refresh_catches_up_at_the_end(spark, odd_dir):
+def test_result_is_complete_when_a_run_ends(spark, odd_dir):
     source = _split_source(spark, odd_dir, 3)
     root = tempfile.mkdtemp(prefix="shoplens-stream-sparse-")
 
@@ -86,7 +86,17 @@ def test_sparse_refresh_catches_up_at_the_end(spark, odd_dir):
         return kpis.overall_kpis(d.completed)
 
     streams.start_refreshing_report(
-        spark, source, report, root, max_files_per_trigger=1, refresh_every=5
+        spark, source, report, root, max_files_per_trigger=1
     ).awaitTermination()
-    streams.refresh_report(spark, source, report, root)
     _same(streams.report_result(spark, root), reports.overall_kpis(spark, odd_dir))
+
+
+def test_export_written_as_a_folder_of_parts(spark, odd_dir):
+    """Exports written by Spark are folders of part files; no row may be lost."""
+    folder = tempfile.mkdtemp(prefix="shoplens-stream-parts-")
+    for name in ("customers_raw", "products_raw", "orders_raw"):
+        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        rows.repartition(3).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    landed = streams.streaming_order_intake(spark, folder)
+    assert landed.count() == streams.streaming_order_intake(spark, odd_dir).count() > 0
+    _same(streams.streaming_overall_kpis(spark, folder), reports.overall_kpis(spark, odd_dir))
