@@ -142,13 +142,15 @@ def redact(text: Column) -> Column:
     digits in them.  A null text stays null.
     """
     for kind in ADDED_KINDS + BASE_KINDS:
-        text = F.array_join(F.transform(_matches(text, kind), _masked(kind.name)), "")
+        # The lambda binds the text so far, which would otherwise be made anew at each use.
+        text = F.transform(F.array(text), _masked(kind))[0]
     return text
 
 
-def _masked(name: str) -> Callable[[Column], Column]:
-    shown = lambda m: F.when(m["score"] >= 0.5, f"<{name}>").otherwise(F.coalesce(m["hit"], F.lit("")))
-    return lambda m: F.concat(m["gap"], shown(m))
+def _masked(kind: Kind) -> Callable[[Column], Column]:
+    shown = lambda m: F.when(m["score"] >= 0.5, f"<{kind.name}>").otherwise(F.coalesce(m["hit"], F.lit("")))
+    pieces = lambda text: F.transform(_matches(text, kind), lambda m: F.concat(m["gap"], shown(m)))
+    return lambda text: F.array_join(pieces(text), "")
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
