@@ -118,37 +118,40 @@ def _similar(common: Column, size: Column, other: Column, percent: int) -> Colum
     return 100 * common >= percent * (size + other - common)
 
 
-def _verified(pairs: DataFrame, keys: DataFrame, texts: DataFrame, make_sets, percent: int) -> DataFrame:
+def _both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with ``size_a``, ``shingles_a`` and those of ``b``."""
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set"))
+    of = lambda column, name: F.first(F.when(F.col("set") == F.col(name), F.col(column)), ignorenulls=True)
+    columns = (of(c, name).alias(f"{c}_{name}") for c in ("size", "shingles") for name in ("a", "b"))
+    return sets.join(sides, "set").groupBy("a", "b").agg(*columns)
+
+
+def _verified(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, make_sets, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough.
 
-    Whole sets are made only for the texts in question, which a filter of their
-    ``keys`` picks from all ``texts``.
+    ``firsts`` has the first shingles of each set.  What two sets have in common
+    there, and the rest of the set whose first shingles end earlier, bound what
+    they have in common at all; this drops most pairs.  Whole sets are made only
+    for the texts still in question, which a filter of their keys picks from all
+    ``texts``.
     """
-    pairs = staged(pairs, "open-pairs")
-    asked = pairs.select("a").unionAll(pairs.select("b")).distinct().join(keys, F.col("a") == F.col("set"))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    enough = lambda n: _similar(n, F.col("size_a"), F.col("size_b"), percent)
+    rest = F.greatest(*(F.col(f"size_{i}") - F.size(f"shingles_{i}") for i in "ab"))
+    pairs = _both_sets(staged(pairs, "open-pairs"), firsts.select("set", "size", "shingles"))
+    pairs = staged(pairs.where(enough(common + rest)).select("a", "b"), "likely-pairs")
+
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     keys_of = lambda batch: iter([batch["key"].to_numpy().view(np.uint64)])
-    wanted = build_filter(asked.select("key"), keys_of, 2 * pairs.count())
+    wanted = build_filter(firsts.join(asked, "set", "left_semi").select("key"), keys_of, 2 * pairs.count())
     wanted = pairs.sparkSession.sparkContext.broadcast(wanted)
 
     @F.arrow_udf("boolean")
     def is_wanted(keys: pa.Array) -> pa.Array:
         return pa.array(wanted.value.levels(keys.to_numpy().view(np.uint64)) > 0)
 
-    @F.arrow_udf("int")
-    def common(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = (
-            len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
-            for x, y in zip(left, right)
-        )
-        return pa.array(both, pa.int32())
-
-    sets = make_sets(texts.where(is_wanted("key")), True).select("set", "shingles").dropDuplicates(["set"])
-    sets = staged(sets, "whole-sets")
-    side = lambda name: sets.select(F.col("set").alias(name), F.col("shingles").alias(f"{name}_set"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", F.size("a_set").alias("n"), F.size("b_set").alias("m"), common("a_set", "b_set").alias("common")
-    )
-    return staged(joined.where(_similar(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b"), "set-links")
+    sets = make_sets(texts.where(is_wanted("key")), True).select("set", "size", "shingles")
+    return staged(_both_sets(pairs, sets).where(enough(common)).select("a", "b"), "set-links")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -166,9 +169,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     known = staged(make_sets(keyed, False), "shingle-sets")
 
     # One text stands for all texts with the same set.
-    chosen = staged(known.where("size > 0").groupBy("set").agg(F.min("key").alias("key")), "set-keys")
-    entries = known.join(chosen, ["set", "key"], "left_semi").dropDuplicates(["set"])
-    entries = entries.select("set", "key", "size", F.posexplode("shingles").alias("at", "shingle"))
+    one = F.min_by(F.struct("key", "size", "shingles"), "key").alias("one")
+    firsts = staged(known.where("size > 0").groupBy("set").agg(one).select("set", "one.*"), "first-shingles")
+    entries = firsts.select("set", "size", F.posexplode("shingles").alias("at", "shingle"))
     listed = Window.partitionBy("shingle")
     lists = (
         entries.withColumn("n", F.count("*").over(listed))
@@ -186,7 +189,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         .count()
     )
     led = votes.groupBy(F.col("set").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    links = _verified(led, chosen, keyed, make_sets, percent)
+    links = _verified(led, firsts, keyed, make_sets, percent)
 
     groups = connected_components(links)
     grouped = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
@@ -202,7 +205,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
         .distinct()
     )
-    links = links.unionAll(_verified(open_pairs, chosen, keyed, make_sets, percent))
+    links = links.unionAll(_verified(open_pairs, firsts, keyed, make_sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "set")
 
     placed = known.select("key", "set", "size").distinct().join(groups, "set", "left").select(
