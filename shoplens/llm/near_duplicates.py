@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,17 +73,20 @@ def shingle_counts(texts: DataFrame, length: int) -> np.ndarray:
 
 def _set_maker(
     spark: SparkSession, length: int, percent: int, counts: np.ndarray
-) -> Callable[[DataFrame, bool], DataFrame]:
-    """A function of (rows, whole) that gives the set of each row's text.
+) -> Callable[..., DataFrame]:
+    """A function of (rows, wanted) that gives the set of each row's text.
 
     Rows have ``key`` and ``text``.  The result has a digest, the size and the
-    shingles of each set: the whole set, sorted, or only its first shingles,
-    from rare to frequent.
+    shingles of each set: only the first ones, from rare to frequent, or, for
+    the rows whose keys are in the filter ``wanted``, the whole set.
     """
     order = spark.sparkContext.broadcast(counts)
 
-    def make(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    def make(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
+        whole = wanted is not None
         for batch in batches:
+            if whole:
+                batch = batch.filter(_in_filter(wanted, batch["key"]))
             for words in read_words(batch["text"]):
                 rows, shingles = _shingles(words, length)
                 by = (shingles, rows) if whole else (shingles, order.value[_cell(shingles)], rows)
@@ -111,13 +115,23 @@ def _set_maker(
                 )
 
     schema = "key long, set long, size int, shingles array<long>"
-    return lambda rows, whole: rows.select("key", "text").mapInArrow(lambda batches: make(batches, whole), schema)
+    return lambda rows, wanted=None: rows.select("key", "text").mapInArrow(lambda batches: make(batches, wanted), schema)
 
 
 def _similar(common: Column, size: Column, other: Column, percent: int) -> Column:
     return 100 * common >= percent * (size + other - common)
 
 
+def _key_filter(keys: DataFrame, expected: int) -> Broadcast:
+    """A filter of the numbers in the only column of ``keys``, about ``expected`` rows."""
+    keys_of = lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)])
+    return keys.sparkSession.sparkContext.broadcast(build_filter(keys, keys_of, expected))
+
+
+def _in_filter(known: Broadcast, keys: pa.Array) -> pa.Array:
+    return pa.array(known.value.levels(keys.to_numpy().view(np.uint64)) > 0)
+
+
 def _both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` with ``size_a``, ``shingles_a`` and those of ``b``."""
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set"))
@@ -132,25 +146,26 @@ def _verified(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, make_sets,
     ``firsts`` has the first shingles of each set.  What two sets have in common
     there, and the rest of the set whose first shingles end earlier, bound what
     they have in common at all; this drops most pairs.  Whole sets are made only
-    for the texts still in question, which a filter of their keys picks from all
-    ``texts``.
+    for the ``texts`` still in question.  Filters of keys pick the rows of both
+    steps before they are shuffled.
     """
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     enough = lambda n: _similar(n, F.col("size_a"), F.col("size_b"), percent)
     rest = F.greatest(*(F.col(f"size_{i}") - F.size(f"shingles_{i}") for i in "ab"))
-    pairs = _both_sets(staged(pairs, "open-pairs"), firsts.select("set", "size", "shingles"))
-    pairs = staged(pairs.where(enough(common + rest)).select("a", "b"), "likely-pairs")
+    named = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    keys_of = lambda batch: iter([batch["key"].to_numpy().view(np.uint64)])
-    wanted = build_filter(firsts.join(asked, "set", "left_semi").select("key"), keys_of, 2 * pairs.count())
-    wanted = pairs.sparkSession.sparkContext.broadcast(wanted)
+    pairs = staged(pairs, "open-pairs")
+    asked = _key_filter(named(pairs), 2 * pairs.count())
 
     @F.arrow_udf("boolean")
-    def is_wanted(keys: pa.Array) -> pa.Array:
-        return pa.array(wanted.value.levels(keys.to_numpy().view(np.uint64)) > 0)
-
-    sets = make_sets(texts.where(is_wanted("key")), True).select("set", "size", "shingles")
+    def is_asked(keys: pa.Array) -> pa.Array:
+        return _in_filter(asked, keys)
+
+    firsts = firsts.where(is_asked("set"))
+    pairs = _both_sets(pairs, firsts.select("set", "size", "shingles")).where(enough(common + rest))
+    pairs = staged(pairs.select("a", "b"), "likely-pairs")
+    wanted = _key_filter(firsts.join(named(pairs), "set", "left_semi").select("key"), 2 * pairs.count())
+    sets = make_sets(texts, wanted).select("set", "size", "shingles")
     return staged(_both_sets(pairs, sets).where(enough(common)).select("a", "b"), "set-links")
 
 
@@ -166,7 +181,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     docs = docs.drop("n_shingles", "component_id")
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     make_sets = _set_maker(docs.sparkSession, length, percent, shingle_counts(docs.select("text"), length))
-    known = staged(make_sets(keyed, False), "shingle-sets")
+    known = staged(make_sets(keyed), "shingle-sets")
 
     # One text stands for all texts with the same set.
     one = F.min_by(F.struct("key", "size", "shingles"), "key").alias("one")
