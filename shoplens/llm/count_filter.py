@@ -55,6 +55,11 @@ class CountFilter:
         levels = self.levels(keys)
         return np.where(levels > 0, 0.75 * self.least * 2.0**levels - 0.5 * (self.least == 1), 0.0)
 
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key is stored; an overfull filter says so of more keys."""
+        at = _positions(keys, 1, self.segments, len(self.bits) * 8)
+        return np.logical_and.reduce([self.bits[p >> 3] >> (p & 7) & 1 for p in at]).astype(bool)
+
 
 def _positions(keys: np.ndarray, level: int, segments: int, bits: int) -> list[np.ndarray]:
     each = bits // segments
@@ -78,18 +83,22 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def build_filter(
-    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int
+    rows: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+    expected: int,
+    every_key: bool = False,
 ) -> CountFilter:
     """Count the keys that ``keys_of`` finds in ``rows`` and store the counts.
 
     ``expected`` is about the number of key occurrences; it sets the number of
     segments and of bits.  Once the filter has its largest size, only keys
     with at least so many occurrences are stored that it is never overfull.
+    With ``every_key`` all keys are stored at any size, for use with ``has``.
     """
     segments = min(_power_of_two(expected / _GATHERED), 1 << 16)
     wanted = _power_of_two(max(expected * _BITS_PER_KEY, 1 << 16))
     bits = min(wanted, MOST_BITS)
-    least = wanted // bits
+    least = 1 if every_key else wanted // bits
 
     def send(keys: list[np.ndarray]) -> pa.RecordBatch:
         every, counts = np.unique(np.concatenate(keys), return_counts=True)

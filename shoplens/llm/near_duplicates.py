@@ -123,13 +123,16 @@ def _similar(common: Column, size: Column, other: Column, percent: int) -> Colum
 
 
 def _key_filter(keys: DataFrame, expected: int) -> Broadcast:
-    """A filter of the numbers in the only column of ``keys``, about ``expected`` rows."""
+    """A filter of the numbers in the only column of ``keys``, about ``expected`` rows.
+
+    It holds all of them at any size; the joins after it drop what else it lets pass.
+    """
     keys_of = lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)])
-    return keys.sparkSession.sparkContext.broadcast(build_filter(keys, keys_of, expected))
+    return keys.sparkSession.sparkContext.broadcast(build_filter(keys, keys_of, expected, every_key=True))
 
 
 def _in_filter(known: Broadcast, keys: pa.Array) -> pa.Array:
-    return pa.array(known.value.levels(keys.to_numpy().view(np.uint64)) > 0)
+    return pa.array(known.value.has(keys.to_numpy().view(np.uint64)))
 
 
 def _both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:

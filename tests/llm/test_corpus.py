@@ -14,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from shoplens.llm import (
+    count_filter,
     decontamination,
     language_model,
     mixing,
@@ -85,7 +86,9 @@ def _components(n, linked):
     return root
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
+@pytest.mark.parametrize("most_bits", [1 << 29, 1 << 10])
+def test_near_duplicates_match_brute_force(spark, texts, monkeypatch, most_bits):
+    monkeypatch.setattr(count_filter, "MOST_BITS", most_bits)
     sets = [_set(t, 4) for _, t in texts]
     root = _components(
         len(texts), lambda i, j: sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])
