@@ -26,8 +26,8 @@ RULES = {
 }
 #: Longest context, in characters.
 ORDER = 4
-#: Contexts and their next characters are hashed to this many table entries.
-ENTRIES = 1 << 16
+#: About how many distinct windows of characters are broadcast at once.
+PART_ROWS = 1 << 18
 #: Weight of the shorter context's probability, as a number of observations.
 _PRIOR = 2.0
 
@@ -65,15 +65,10 @@ def _gram(order: int) -> Column:
     return F.xxhash64(*(f"c{k}" for k in range(order, -1, -1)))
 
 
-def _entry(gram: Column) -> Column:
-    return F.pmod(gram, F.lit(ENTRIES)).cast("int")
-
-
 def train(urls: DataFrame) -> DataFrame:
-    """The log ratio of both models for each table ``entry`` seen.
+    """The log ratio of both models for each ``gram`` seen.
 
-    ``urls`` has ``url`` and ``accepted`` (boolean).  The table has a fixed
-    number of entries at most, whatever the number of URLs.
+    ``urls`` has ``url`` and ``accepted`` (boolean).
     """
     def pair(order: int) -> Column:
         context = F.xxhash64(F.lit(order), *(f"c{k}" for k in range(order, 0, -1)))
@@ -102,24 +97,46 @@ def train(urls: DataFrame) -> DataFrame:
             here = here.join(shorter, "shorter")
         known = here.select(
             "gram",
-            (F.col("good") + F.col("bad")).alias("n"),
             chance("good", "all_good", F.col("p")).alias("good_p"),
             chance("bad", "all_bad", F.col("q")).alias("bad_p"),
         )
         every = known if k == 0 else every.unionAll(known)
-    ratio = F.log(F.col("good_p") / F.col("bad_p"))
-    best = F.max_by(ratio, F.struct("n", "gram")).alias("ratio")
-    return staged(every.groupBy(_entry(F.col("gram")).alias("entry")).agg(best), "url-model")
+    return staged(every.select("gram", F.log(F.col("good_p") / F.col("bad_p")).alias("ratio")), "url-model")
+
+
+def _window_ratios(letters: DataFrame, model: DataFrame) -> DataFrame:
+    """Each distinct ``window``, a character after the longest context, with the
+    ratio at the longest context known."""
+    grams = F.array(*(_gram(k) for k in range(ORDER + 1)))
+    windows = letters.select(*(f"c{k}" for k in range(ORDER + 1))).distinct()
+    return (
+        windows.select(_gram(ORDER).alias("window"), F.posexplode(grams).alias("order", "gram"))
+        .join(model, "gram", "left")
+        .groupBy("window")
+        .agg(F.max_by("ratio", F.when(F.col("ratio").isNotNull(), F.col("order"))).alias("ratio"))
+        .select("window", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
+    )
 
 
 def mean_ratios(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """The distinct non-empty ``url`` values with their mean log ratio."""
+    """The distinct non-empty ``url`` values with their mean log ratio.
+
+    The windows' ratios are broadcast in parts of bounded size, one after the
+    other; each part adds its share to the sums of the URLs.
+    """
     letters = _letters(urls.select("url").distinct())
-    letters = letters.select("url", *(_entry(_gram(k)).alias(f"entry{k}") for k in range(ORDER + 1)))
-    for k in range(ORDER + 1):
-        letters = letters.join(F.broadcast(model.toDF(f"entry{k}", f"ratio{k}")), f"entry{k}", "left")
-    longest = F.coalesce(*(f"ratio{k}" for k in range(ORDER, -1, -1)), F.lit(0.0))
-    return letters.groupBy("url").agg(F.avg(longest).alias("ratio"))
+    windows = staged(_window_ratios(letters, model), "url-windows")
+    parts = -(-windows.count() // PART_ROWS) or 1
+    own = letters.select("url", _gram(ORDER).alias("window"))
+    sums = None
+    for part in range(parts):
+        table = windows.where(F.pmod("window", F.lit(parts)) == part)
+        found = own.join(F.broadcast(table), "window").groupBy("url").agg(F.sum("ratio").alias("sum"), F.count("*").alias("n"))
+        found = staged(found, "url-sums") if parts > 1 else found
+        sums = found if sums is None else sums.unionAll(found)
+    if parts > 1:
+        sums = sums.groupBy("url").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))
+    return sums.select("url", (F.col("sum") / F.col("n")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:

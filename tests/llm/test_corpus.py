@@ -212,6 +212,31 @@ def test_url_rules_and_parts(spark):
     }
 
 
+@pytest.mark.parametrize("part_rows", [1 << 18, 30000])
+def test_url_ratios_use_the_longest_known_context(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(url_filter, "PART_ROWS", part_rows)
+    rng = random.Random(3)
+    # Invented URLs of random characters: more contexts than 65,536.
+    urls = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40)) for _ in range(1500)]
+    trained, judged = [(u, i % 2 == 0) for i, u in enumerate(urls[:1000])], urls[900:]
+    counts, totals, known = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0]), {}
+    grams = lambda u: (((("",) * 4 + tuple(u))[i + 4 - k : i + 5]) for i in range(len(u)) for k in range(5))
+    for url, accepted in trained:
+        for gram in grams(url):
+            counts[gram][not accepted] += 1
+            totals[gram[:-1]][not accepted] += 1
+    for gram in sorted(counts, key=len):
+        shorter = known.get(gram[1:], (1 / 256, 1 / 256))
+        known[gram] = [(n + 2 * p) / (t + 2) for n, t, p in zip(counts[gram], totals[gram[:-1]], shorter)]
+    expected = {}
+    for url in judged:
+        longest = [next((known[g] for g in reversed(five) if g in known), (1, 1)) for five in zip(*[grams(url)] * 5)]
+        expected[url] = np.mean([math.log(p / q) for p, q in longest])
+    model = url_filter.train(_frame(spark, trained, "url string, accepted boolean"))
+    got = url_filter.mean_ratios(_frame(spark, [(u,) for u in judged], "url string"), model)
+    assert dict(map(tuple, got.collect())) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.document_quality, "quality", 0.97), (toxicity.document_toxicity, "toxic", 0.9)])
 def test_classifiers_on_held_out_documents(spark, mid_dir, job, label, least):
     labels = spark.read.parquet(os.path.join(mid_dir, "labels.parquet"))
