@@ -4,8 +4,9 @@ A key seen n times is stored once for each of the levels 1 to 1 + log2(n).  Its
 level is read back by probing one level after the other until one is missing,
 so counts are never underestimated and rarely overestimated.
 
-The bits are built in segments, each by one task from all counts of its keys,
-and then fit in one array of fixed size that is broadcast.
+The bits are built in segments, each by one task from all counts of its keys.
+They are broadcast in one array of bounded size, or in several, one after the
+other, where no count may be lost.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.llm.words import mix
+from shoplens.storage import staged
 
 #: Largest filter, in bits: 64 MB.
 MOST_BITS = 1 << 29
@@ -31,11 +34,25 @@ _PROBES = 2
 
 @dataclass
 class CountFilter:
-    """``least`` is the count from which keys are stored."""
+    """``least`` is the count from which keys are stored.
 
-    bits: np.ndarray
+    ``bits`` has the segments from ``first`` on, of ``segments`` in all.
+    """
+
+    bits: np.ndarray | None
     segments: int
     least: int
+    first: int = 0
+    held: int | None = None
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the segment of each key is in this part."""
+        at = _segment(keys, self.segments).astype(np.int64) - self.first
+        return (at >= 0) & (at < (self.held or self.segments))
+
+    def _at(self, keys: np.ndarray, level: int) -> list[np.ndarray]:
+        each = len(self.bits) * 8 // (self.held or self.segments)
+        return [p - self.first * each for p in _positions(keys, level, self.segments, each * self.segments)]
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key: 0 if absent, else 1 + log2 of its count over ``least``."""
@@ -43,7 +60,7 @@ class CountFilter:
         left, level = np.arange(len(keys)), 0
         while len(left):
             level += 1
-            at = _positions(keys[left], level, self.segments, len(self.bits) * 8)
+            at = self._at(keys[left], level)
             left = left[np.logical_and.reduce([self.bits[p >> 3] >> (p & 7) & 1 for p in at]).astype(bool)]
             found[left] = level
             if level == 60:
@@ -57,7 +74,7 @@ class CountFilter:
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key is stored; an overfull filter says so of more keys."""
-        at = _positions(keys, 1, self.segments, len(self.bits) * 8)
+        at = self._at(keys, 1)
         return np.logical_and.reduce([self.bits[p >> 3] >> (p & 7) & 1 for p in at]).astype(bool)
 
 
@@ -70,7 +87,13 @@ def _positions(keys: np.ndarray, level: int, segments: int, bits: int) -> list[n
 
 
 def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
-    return mix(keys ^ np.uint64(0x5851F42D4C957F2D)) & np.uint64(segments - 1)
+    return (keys >> np.uint64(48)) & np.uint64(segments - 1)
+
+
+def in_segment_of(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``keys`` changed such that each has the segment of its other key."""
+    low = np.uint64((1 << 48) - 1)
+    return (keys & low) | (others & ~low)
 
 
 def _power_of_two(n: float) -> int:
@@ -95,10 +118,44 @@ def build_filter(
     with at least so many occurrences are stored that it is never overfull.
     With ``every_key`` all keys are stored at any size, for use with ``has``.
     """
-    segments = min(_power_of_two(expected / _GATHERED), 1 << 16)
     wanted = _power_of_two(max(expected * _BITS_PER_KEY, 1 << 16))
     bits = min(wanted, MOST_BITS)
     least = 1 if every_key else wanted // bits
+    segments = min(_power_of_two(expected / _GATHERED), 1 << 16)
+    return _gathered(_filled_segments(rows, keys_of, segments, bits, least), bits, CountFilter(None, segments, least, 0, segments))
+
+
+def build_parts(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int
+) -> Iterator[CountFilter]:
+    """Like ``build_filter``, with all counts at any size: filters of bounded
+    size that each hold a share of the segments."""
+    bits = _power_of_two(max(expected * _BITS_PER_KEY, 1 << 16))
+    parts = max(1, bits // MOST_BITS)
+    segments = max(parts, min(_power_of_two(expected / _GATHERED), 1 << 16))
+    filled = _filled_segments(rows, keys_of, segments, bits, 1)
+    if parts > 1:
+        filled = staged(filled, "count-segments")
+    held = segments // parts
+    for first in range(0, segments, held):
+        own = filled.where(F.col("segment").between(first, first + held - 1)) if parts > 1 else filled
+        yield _gathered(own, bits // parts, CountFilter(None, segments, 1, first, held))
+
+
+def _gathered(filled: DataFrame, bits: int, part: CountFilter) -> CountFilter:
+    """``part`` with its bits, from the rows of its segments."""
+    table = filled.toArrow()
+    whole = np.zeros((part.held, bits // part.held // 8), np.uint8)
+    for segment, own in zip(table["segment"].to_pylist(), table["bits"]):
+        whole[segment - part.first] = np.frombuffer(own.as_buffer(), np.uint8)
+    part.bits = whole.reshape(-1)
+    return part
+
+
+def _filled_segments(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], segments: int, bits: int, least: int
+) -> DataFrame:
+    """The ``bits`` of each ``segment`` that has keys."""
 
     def send(keys: list[np.ndarray]) -> pa.RecordBatch:
         every, counts = np.unique(np.concatenate(keys), return_counts=True)
@@ -154,13 +211,8 @@ def build_filter(
             yield fill(now, keys, counts)
 
     blocks = rows.mapInArrow(count, "segment int, keys binary, counts binary")
-    filled = (
+    return (
         blocks.repartition(min(segments, 2000), "segment")
         .sortWithinPartitions("segment")
         .mapInArrow(merge, "segment int, bits binary")
-        .toArrow()
     )
-    whole = np.zeros((segments, bits // segments // 8), np.uint8)
-    for segment, own in zip(filled["segment"].to_pylist(), filled["bits"]):
-        whole[segment] = np.frombuffer(own.as_buffer(), np.uint8)
-    return CountFilter(whole.reshape(-1), segments, least)

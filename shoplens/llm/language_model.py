@@ -1,8 +1,10 @@
 """Log probabilities of texts under a bigram model held in a Bloom filter.
 
 The filter keeps the quantised counts of all words and word pairs of the
-training texts and is broadcast.  A word's probability after the word before
-it mixes the pair's share with the word's own share.
+training texts.  It grows with them and is broadcast in parts of bounded size,
+one after the other; each part scores the words whose counts it holds.  A
+word's probability after the word before it mixes the pair's share with the
+word's own share.
 
 Beside the model, each text gets an exact unigram score.  Counts of frequent
 words are broadcast in a table of bounded size; the rare words of the texts
@@ -11,14 +13,15 @@ are joined with their counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.count_filter import build_filter
+from shoplens.llm.count_filter import build_parts, in_segment_of
 from shoplens.llm.samples import held_out
 from shoplens.storage import staged
 from shoplens.llm.words import Words, mix, read_words
@@ -39,10 +42,22 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), first
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; an end stands before every text."""
+def _known(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token is among the sorted ``frequent`` words, and where."""
+    if not len(frequent):
+        return np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64)
+    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
+    return frequent[at] == tokens, at
+
+
+def _pairs(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each token with the one before it; an end stands before every text.
+
+    Pairs that end in a rare word (not ``known``) lie in the word's segment.
+    """
     before = np.concatenate([[END], tokens[:-1]])
-    return mix(before * np.uint64(3) + tokens)
+    pairs = mix(before * np.uint64(3) + tokens)
+    return np.where(known, pairs, in_segment_of(pairs, tokens))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -86,51 +101,34 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], table["n"].to_numpy()[order]
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``n_known`` (tokens that occur in the
-    ``training`` texts), ``train_tokens``, ``base_score`` and ``score``.
-
-    Both scores are sums of log10 probabilities over the words and the end of
-    the whole text; ``base_score`` is the exact unigram score, ``score`` the
-    model's.  Null counts as an empty text, which has just its end.  Columns of
-    these names are replaced.
-    """
-    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    spark = docs.sparkSession
-    counts = staged(count_words(training), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for words in read_words(batch["text"]):
-            tokens, _ = _tokens(words)
-            yield tokens
-            yield _pairs(tokens)
-
-    below = total + 0.5 * (distinct + 1)
-    model = spark.sparkContext.broadcast(
-        (build_filter(training.select("text"), keys_of, 2 * total), *_frequent(counts))
-    )
+def _part_scores(model: Broadcast, table: Broadcast, below: float) -> Callable[..., Column]:
+    """A function of a text column that gives its exact unigram counts and the
+    share of its score that the part of the filter in ``model`` holds."""
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rare array<long>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen, frequent, n_frequent = model.value
+        seen, (frequent, n_frequent) = model.value, table.value
         for texts in batches:
             found: list[list[np.ndarray]] = [[] for _ in range(5)]
             rare: list[np.ndarray] = []
             for words in read_words(texts):
                 tokens, first = _tokens(words)
                 own = np.zeros(len(tokens))
-                known = np.zeros(len(tokens), bool)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                    known = frequent[at] == tokens
-                    own[known] = n_frequent[at[known]]
+                known, at = _known(tokens, frequent)
+                own[known] = n_frequent[at[known]]
                 exact = np.where(known, np.log10((own + 0.5) / below), 0.0)
-                own[~known] = seen.counts(tokens[~known])
-                before = np.concatenate([[0.0], own[:-1]])
-                before[first[:-1]] = own[first[1:] - 1]  # the count of ends
-                both = np.minimum(seen.counts(_pairs(tokens)), np.minimum(before, own))
-                chance = (both + PRIOR * (own + 0.5) / below) / (before + PRIOR)
+                there = ~known & seen.holds(tokens)
+                own[there] = seen.counts(tokens[there])
+                # Words counted in other parts set no bound here.
+                bound = np.where(known | there, own, np.inf)
+                before = np.concatenate([[0.0], bound[:-1]])
+                before[first[:-1]] = bound[first[1:] - 1]  # the count of ends
+                pairs = _pairs(tokens, known)
+                here = seen.holds(pairs)
+                both = np.minimum(seen.counts(pairs[here]), np.minimum(before, own)[here])
+                # The words before are the text's own words and its end, in another order.
+                chance = np.ones(len(tokens))
+                chance[here] = (both + PRIOR * (own[here] + 0.5) / below) / (own[here] + PRIOR)
                 sums = lambda x, first=first: np.add.reduceat(x, first[:-1])
                 for column, values in zip(
                     found, (np.diff(first), sums(known.astype(np.int64)), sums(exact), sums(np.log10(chance)), sums((~known).astype(np.int64)))
@@ -143,8 +141,43 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             columns = [pa.array(n.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(log), lists]
             yield pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base_score", "score", "rare"])
 
+    return score
+
+
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``n_known`` (tokens that occur in the
+    ``training`` texts), ``train_tokens``, ``base_score`` and ``score``.
+
+    Both scores are sums of log10 probabilities over the words and the end of
+    the whole text; ``base_score`` is the exact unigram score, ``score`` the
+    model's.  Null counts as an empty text, which has just its end.  Columns of
+    these names are replaced.
+    """
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    spark = docs.sparkSession
+    counts = staged(count_words(training), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for words in read_words(batch["text"]):
+            tokens, _ = _tokens(words)
+            yield tokens
+            yield _pairs(tokens, _known(tokens, table.value[0])[0])
+
+    below = total + 0.5 * (distinct + 1)
+    table = spark.sparkContext.broadcast(_frequent(counts))
+    parts = build_parts(training.select("text"), keys_of, 2 * total)
     version = F.xxhash64("text").alias("_version")
+    model = spark.sparkContext.broadcast(next(parts))
+    score = _part_scores(model, table, below)
     first = staged(docs.select("doc_id", version, score("text").alias("s")).distinct(), "text-scores")
+    others = None
+    for part in parts:
+        model.unpersist()
+        model = spark.sparkContext.broadcast(part)
+        more = _part_scores(model, table, below)("text")["score"].alias("more")
+        more = staged(docs.select("doc_id", version, more).groupBy("doc_id", "_version").agg(F.max("more").alias("more")), "text-scores")
+        others = more if others is None else others.unionAll(more)
     rare = (
         first.select("doc_id", "_version", F.explode("s.rare").alias("word"))
         .join(counts, "word", "left")
@@ -164,6 +197,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("s.base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
         "s.score",
     )
+    if others is not None:
+        more = others.groupBy(F.col("doc_id").alias("_more_id"), F.col("_version").alias("_more")).agg(F.sum("more").alias("more"))
+        scores = scores.join(more, same("_id", "_more_id") & same("_scored", "_more")).select(
+            *(c for c in scores.columns if c != "score"), (F.col("score") + F.col("more")).alias("score")
+        )
     kept = docs.drop(*added)
     return (
         kept.withColumn("_version", version)

@@ -175,6 +175,15 @@ def test_language_model_counts_exactly(spark, texts, monkeypatch):
     assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in scored) == expected
 
 
+def test_language_model_keeps_all_counts_in_small_parts(spark, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "TABLE_ROWS", 8)
+    docs = _frame(spark, texts)
+    scores = lambda: sorted((r.n_tokens, r.score) for r in language_model.score_texts(docs, docs).collect())
+    whole = scores()
+    monkeypatch.setattr(count_filter, "MOST_BITS", 1 << 15)
+    assert np.array(scores()) == pytest.approx(np.array(whole), abs=0.5)
+
+
 @pytest.mark.parametrize("part_rows", [2000, 9])
 def test_similar_vectors_match_brute_force(spark, monkeypatch, part_rows):
     monkeypatch.setattr(similar_vectors, "PART_ROWS", part_rows)
