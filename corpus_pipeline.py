@@ -21,12 +21,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies, that with the smallest id.
 
     A document without id stays only if no near copy has one.
     """
-    marked = near_duplicates.near_duplicates(docs)
-    return marked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*docs.columns)
+    return near_duplicates.one_of_each_group(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

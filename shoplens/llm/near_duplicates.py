@@ -172,18 +172,10 @@ def _verified(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, make_sets,
     return staged(_both_sets(pairs, sets).where(enough(common)).select("a", "b"), "set-links")
 
 
-def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with ``n_shingles`` and ``component_id``.
-
-    Texts link if their sets of ``length``-word shingles (A-Z folded) share at
-    least ``percent`` percent of their union.  ``component_id`` is the smallest
-    ``doc_id`` reachable by links.  Null and empty texts have no shingles and
-    link with nothing.  A document without id is in a component but never
-    names it.  Columns of these names are replaced.
-    """
-    docs = docs.drop("n_shingles", "component_id")
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    make_sets = _set_maker(docs.sparkSession, length, percent, shingle_counts(docs.select("text"), length))
+def _groups(keyed: DataFrame, length: int, percent: int) -> DataFrame:
+    """``n_shingles`` and ``_group`` for each ``_key`` of ``keyed``, which has
+    ``doc_id``, ``key`` (a hash of id and text) and ``text``."""
+    make_sets = _set_maker(keyed.sparkSession, length, percent, shingle_counts(keyed.select("text"), length))
     known = staged(make_sets(keyed), "shingle-sets")
 
     # One text stands for all texts with the same set.
@@ -226,12 +218,46 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     links = links.unionAll(_verified(open_pairs, firsts, keyed, make_sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "set")
 
-    placed = known.select("key", "set", "size").distinct().join(groups, "set", "left").select(
+    return known.select("key", "set", "size").distinct().join(groups, "set", "left").select(
         F.col("key").alias("_key"),
         F.col("size").cast("long").alias("n_shingles"),
         # Sets without shingles stay alone.
         F.when(F.col("size") > 0, F.coalesce("component", "set")).alias("_group"),
     )
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+
+
+def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of texts linked as in ``near_duplicates``.
+
+    It has the group's smallest ``doc_id``, or none if no row has one.  A text
+    without shingles is in a group with the rows of the same id and text.
+    """
+    keyed = _keyed(docs)
+    group = F.coalesce("_group", "_key")
+    lone = F.col("_group").isNull()
+    ids = keyed.select("doc_id", F.col("key").alias("_key")).join(_groups(keyed, length, percent), "_key")
+    chosen = ids.groupBy(lone, group).agg(F.min_by("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("_key"))
+    # Rows of the same id and text are one before texts are moved.
+    single = docs.withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"])
+    return single.join(staged(chosen.select("_key"), "chosen-texts"), "_key", "left_semi").select(*docs.columns)
+
+
+def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with ``n_shingles`` and ``component_id``.
+
+    Texts link if their sets of ``length``-word shingles (A-Z folded) share at
+    least ``percent`` percent of their union.  ``component_id`` is the smallest
+    ``doc_id`` reachable by links.  Null and empty texts have no shingles and
+    link with nothing.  A document without id is in a component but never
+    names it.  Columns of these names are replaced.
+    """
+    docs = docs.drop("n_shingles", "component_id")
+    keyed = _keyed(docs)
+    placed = _groups(keyed, length, percent)
     marked = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(placed, "_key")
     names = staged(
         keyed.select("doc_id", F.col("key").alias("_key")).join(placed, "_key").where("_group is not null")

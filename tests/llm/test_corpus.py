@@ -101,6 +101,14 @@ def test_near_duplicates_match_brute_force(spark, texts, monkeypatch, most_bits)
     assert Counter(map(tuple, got.select("doc_id", "n_shingles", "component_id").collect())) == expected
 
 
+def test_one_row_stays_of_each_group(spark):
+    rng = random.Random(8)
+    a, b, c = (_text(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (1, f"{a} new"), (2, a), (None, a), (None, b), (None, b), (None, f"{b} new"), (3, c), (4, ""), (4, ""), (5, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, _frame(spark, rows * 2), "").collect()
+    assert Counter(r.doc_id for r in kept) == Counter([1, None, 3, 4, 5])
+
+
 def test_decontamination_matches_brute_force(spark):
     shared = "Aa b c d e f g h i j k l m n o p"
     docs = [(1, shared), (None, f"{shared} x {shared}"), (3, None), (4, ""), (5, "q Zz-TOP r"), (6, "É b"), (1, shared)]
