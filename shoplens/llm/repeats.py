@@ -1,11 +1,12 @@
-"""Long passages that repeat across documents, by partitioned suffix trees.
-
-The suffixes of all texts form a tree whose nodes at a depth of 50 words are
-the passages sought; a node is held as the hash of its path.  Suffixes are
-dealt to tasks by a stretch of their first 50 words: the 25-word run with the
-smallest hash, which neighbouring suffixes share, so they travel together.
-Groups too large for one task are split by the whole 50 words.  Stretches that
-occur once in the corpus cannot lead to a repeat; a filter drops them early.
+"""Long passages that repeat across documents, by hashed windows of words.
+
+No suffix tree is built.  The passages sought have one fixed length, so of a
+tree only the nodes at that depth would count; the hash of each 50-word window
+names such a node without the tree's memory.  Windows are dealt to tasks by a
+stretch of their words: the 25-word run with the smallest hash, which
+neighbouring windows share, so they travel together.  Groups too large for one
+task are split by the whole 50 words.  Stretches that occur once in the corpus
+cannot lead to a repeat; a filter drops them early.
 """
 
 from __future__ import annotations
