@@ -6,7 +6,6 @@ from shoplens.functions.rounding import (
     half_up_ratio,
     money,
     money_cents,
-    money_mean,
     round_revenue,
 )
 from shoplens.functions.text import strip_unicode, title_case
@@ -18,7 +17,6 @@ __all__ = [
     "half_up_ratio",
     "money",
     "money_cents",
-    "money_mean",
     "null_if_missing",
     "parse_date_patterns",
     "parse_decimal",

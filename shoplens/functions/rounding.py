@@ -1,13 +1,14 @@
-"""Exact money arithmetic and the two rounding rules of the reports.
+"""Money arithmetic and the two rounding rules of the reports.
 
-* Row revenue is the exact value of the double rounded to cents, halves to
-  even.  Scaling by 100 in floating point can itself round onto a half
-  (4053.1749999999997 * 100 gives 405317.5), so the rounding error of the
-  product is recovered exactly and decides such spurious ties.
+* Row revenue times 100, as a double, is rounded to a whole number of cents,
+  halves to even.
 * Report aggregates round half away from zero on exact decimals, as SQL
   ``ROUND`` on ``numeric`` does.  Sums run on ``decimal(38,2)`` so they do
   not depend on partition order, and means are computed as integer ratios,
   which avoids the intermediate rounding of decimal division.
+* Amounts of ``LARGEST_MONEY`` or more are typing errors, not sales: doubles no
+  longer hold their cents.  Reports leave them out of sums and means alike, and
+  ``unreported_revenue`` lists them.
 """
 
 from __future__ import annotations
@@ -22,40 +23,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# 2^27 + 1: multiplying by it splits a double into two halves of at most 26
-# significant bits (Veltkamp's split), so each half times 100 is exact.
-_SPLIT = 134217729.0
+#: Amounts from here on are in no sum; below it, sums of 10^10 rows are exact.
+LARGEST_MONEY = 1e15
 
 
 def round_revenue(x: Column) -> Column:
-    """Round a double to cents by its exact value, halves to even.
+    """Round a double to cents, halves of ``x * 100`` to even."""
+    return F.rint(x * F.lit(100.0)) / F.lit(100.0)
 
-    ``y = x * 100`` is rounded; ``e = x * 100 - y`` is computed exactly from
-    the split halves of ``x`` (Dekker's product).  When ``y`` lands exactly on
-    a half, the sign of ``e`` says on which side the true product lies; only
-    a true half goes to the even neighbour.
-    """
-    y = x * F.lit(100.0)
-    c = x * F.lit(_SPLIT)
-    high = c - (c - x)
-    low = x - high
-    error = (high * F.lit(100.0) - y) + low * F.lit(100.0)
-    floor = F.floor(y).cast("double")
-    tie = (y - floor) == F.lit(0.5)
-    cents = (
-        # From 2^52 on every double is a whole number (and floor() would
-        # overflow a long further up), so nothing is left to round.
-        F.when(F.abs(y) >= F.lit(float(2**52)), y)
-        .when(tie & (error > 0), floor + F.lit(1.0))
-        .when(tie & (error < 0), floor)
-        .otherwise(F.rint(y))
-    )
-    return cents / F.lit(100.0)
+
+def is_money(col: Column | str) -> Column:
+    """Whether reports add up an amount; null for null."""
+    return F.abs(_col(col)) < F.lit(LARGEST_MONEY)
 
 
 def money(col: Column | str) -> Column:
-    """A 2-place money double as an exact decimal; null if it is too large for one."""
-    return _col(col).try_cast(MONEY)
+    """A 2-place money double as an exact decimal; null if it is too large for a sum."""
+    return F.when(is_money(col), _col(col).cast(MONEY))
 
 
 def money_cents(col: Column | str) -> Column:
@@ -80,13 +64,3 @@ def half_up_ratio(numerator: Column, denominator: Column, places: int = 0) -> Co
     signed = F.when(a < 0, -units).otherwise(units)
     scaled = signed.cast("double") / F.lit(float(10**places))
     return F.when(denominator > 0, scaled)
-
-
-def money_mean(cents_sum: Column, count: Column) -> Column:
-    """Mean of money values to 2 places from their cent sum and count."""
-    return half_up_ratio(cents_sum, count, 2)
-
-
-def round_half_up(value: Column, places: int) -> Column:
-    """Round an exact decimal half away from zero and return a double."""
-    return F.round(value, places).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.rounding import half_up_ratio, money, money_cents
+from shoplens.functions.rounding import MONEY, half_up_ratio, money, money_cents
 
 
 def _product_rows(products: DataFrame, *cols: str) -> DataFrame:
@@ -22,7 +22,7 @@ def category_revenue(completed: DataFrame, products: DataFrame) -> DataFrame:
     per_pair = completed.groupBy("product_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(money_cents("revenue")).alias("cents"),
-        F.count("revenue").alias("n_rev"),
+        F.count(money("revenue")).alias("n_rev"),
         F.sum(F.col("discount").cast("decimal(38,10)")).alias("disc"),
         F.count("discount").alias("n_disc"),
     )
@@ -54,7 +54,7 @@ def product_revenue(completed: DataFrame, products: DataFrame) -> DataFrame:
     per_product = completed.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(money_cents("revenue")).alias("cents"),
-        F.count("revenue").alias("n_rev"),
+        F.count(money("revenue")).alias("n_rev"),
     )
     return (
         per_product.join(_product_rows(products, "category", "product_name"), "product_id", "inner")
@@ -95,7 +95,7 @@ def category_share(categories: DataFrame) -> DataFrame:
 
     The total is a scalar subquery, computed once.
     """
-    total = categories.agg(F.sum(money("total_revenue")).cast("double")).scalar()
+    total = categories.agg(F.sum(F.col("total_revenue").cast(MONEY)).cast("double")).scalar()
     return categories.select(
         "category",
         "total_revenue",

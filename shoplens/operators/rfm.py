@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.rounding import half_up_ratio, money_cents
+from shoplens.functions.rounding import MONEY, half_up_ratio
 from shoplens.operators.joins import customer_row_totals
 from shoplens.operators.ranking import add_ntile
 
@@ -147,7 +147,7 @@ def rfm_summary(full: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customer_count"),
         half_up_ratio(F.sum("recency_days"), F.count("recency_days"), 0).alias("avg_recency_days"),
         half_up_ratio(F.sum("frequency") * 10, F.count("frequency"), 1).alias("avg_frequency"),
-        half_up_ratio(F.sum(money_cents("monetary")), F.count("monetary"), 2).alias("avg_monetary"),
+        half_up_ratio(F.sum(F.col("monetary").cast(MONEY) * 100), F.count("monetary"), 2).alias("avg_monetary"),
         F.round(F.sum(F.col("monetary").cast("decimal(38,2)")), 2).cast("double").alias("total_revenue"),
     )
 

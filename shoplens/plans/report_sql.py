@@ -118,16 +118,12 @@ ORDERS_CLEAN_CTES = ",\n".join(
   FROM orders_group_filled o, global_price g, global_quantity q)""",
         """orders_clean AS (
   SELECT order_id, order_date, customer_id, product_id, quantity, unit_price, discount, status,
-         CASE WHEN y - floor(y) = 0.5 AND (hi * 100.0 - y) + lo * 100.0 > 0 THEN floor(y) + 1.0
-              WHEN y - floor(y) = 0.5 AND (hi * 100.0 - y) + lo * 100.0 < 0 THEN floor(y)
-              ELSE round_even(y, 0) END / 100.0 AS revenue,
+         round_even(x * 100.0, 0) / 100.0 AS revenue,
          CAST(month(order_date) AS INTEGER) AS order_month,
          CAST(quarter(order_date) AS INTEGER) AS order_quarter,
          CAST(year(order_date) AS INTEGER) AS order_year
-  FROM (SELECT *, c - (c - x) AS hi, x - (c - (c - x)) AS lo
-        FROM (SELECT *, x * 134217729.0 AS c, x * 100.0 AS y
-              FROM (SELECT *, unit_price * CAST(quantity AS DOUBLE) * (1.0 - discount) AS x
-                    FROM orders_imputed WHERE customer_id IS NOT NULL AND product_id IS NOT NULL))))""",
+  FROM (SELECT *, unit_price * CAST(quantity AS DOUBLE) * (1.0 - discount) AS x
+        FROM orders_imputed WHERE customer_id IS NOT NULL AND product_id IS NOT NULL))""",
         "completed AS (SELECT * FROM orders_clean WHERE status = 'Completed')",
     ]
 )

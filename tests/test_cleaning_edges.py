@@ -41,7 +41,7 @@ def test_clean_orders_repairs_and_drops(dirty):
     # No price for P2: the median of the filled column (150); 2.5 truncates to 2.
     assert (rows["O4"].order_date, rows["O4"].quantity, rows["O4"].unit_price, rows["O4"].discount, rows["O4"].revenue) == (
         march5, 2, 150.0, 0.0, 300.0)
-    assert rows["O5"].order_date is None and rows["O5"].revenue == 4053.17
+    assert rows["O5"].order_date is None and rows["O5"].revenue == 4053.18
     assert (rows["O6"].order_date, rows["O6"].revenue) == (march5, 200.0)
     assert (rows["O1"].order_month, rows["O1"].order_quarter, rows["O1"].order_year) == (3, 1, 2023)
     assert rows["O5"].order_month is None
