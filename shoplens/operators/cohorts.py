@@ -73,10 +73,14 @@ def cohort_retention(
     Activity and sizes are one row per cohort month or cohort cell, so the
     join is between two small tables.
     """
-    rows = activity.where(F.col("month_number") <= horizon)
+    return _retention_rows(activity.join(sizes, "cohort_month"), horizon, floor)
+
+
+def _retention_rows(rows: DataFrame, horizon: int, floor: dt.date | None) -> DataFrame:
+    rows = rows.where(F.col("month_number") <= horizon)
     if floor is not None:
         rows = rows.where(F.col("cohort_month") >= F.lit(floor))
-    return rows.join(sizes, "cohort_month", "inner").select(
+    return rows.select(
         F.date_format("cohort_month", "yyyy-MM").alias("cohort"),
         F.col("cohort_customers").alias("cohort_size"),
         "month_number",
@@ -87,6 +91,18 @@ def cohort_retention(
     )
 
 
+def retention_of(completed: DataFrame) -> DataFrame:
+    """``cohort_retention`` of completed orders.
+
+    Every customer is active in its cohort's first month, so that month's
+    activity is the cohort's size and the orders are aggregated once.
+    """
+    activity = cohort_activity(customer_months(completed))
+    whole = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(whole)
+    return _retention_rows(activity.withColumn("cohort_customers", size), RETENTION_HORIZON, RETENTION_FLOOR)
+
+
 def cohort_pivot(retention: DataFrame, months: int = RETENTION_HORIZON) -> DataFrame:
     """Cohort by offset table ``m0``..``m<months>``; offsets without a row are null."""
     return retention.groupBy("cohort").agg(

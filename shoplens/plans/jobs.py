@@ -19,6 +19,7 @@ from shoplens.operators import cohorts as cohort_ops
 from shoplens.operators import kpis, products, rfm
 from shoplens.operators.profile import customer_profile, filter_options
 from shoplens.plans.data import RetailData
+from shoplens.plans.result_files import read_lines, result_tables, write_result
 from shoplens.schemas import RAW_ORDERS, RFM_SUMMARY
 from shoplens.sources.csv_files import read_raw_csv, read_result_csv, write_csv
 from shoplens.sources.sql import run_query as run_sql
@@ -188,7 +189,7 @@ def _stage_clean_tables(spark: SparkSession, d: RetailData, root: str) -> Retail
 
 
 def analysis_report_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The analysis run: every report written as a CSV result file.
+    """The analysis run: every report written as a CSV result file in reading order.
 
     Returns the manifest (result, path, rows).  The clean tables are staged
     once in the run folder, and the RFM table is built once and reused by
@@ -196,24 +197,28 @@ def analysis_report_run(spark: SparkSession, folder: str, target: str | None = N
     """
     root = target or new_run_folder(spark, "analysis_report_run")
     d = _stage_clean_tables(spark, RetailData(spark, folder), root + "/clean")
-    full = rfm.rfm_full(d.completed, d.customers, d.as_of)
-    months = cohort_ops.customer_months(d.completed)
-    retention = cohort_ops.cohort_retention(
-        cohort_ops.cohort_activity(months), cohort_ops.cohort_size(cohort_ops.first_orders(d.completed))
-    )
-    churn = churn_ops.churn_risk(churn_ops.customer_stats(d.completed, d.customers, d.as_of))
-    results = {
-        "rfm_analysis": full,
-        "rfm_summary": rfm.rfm_summary(full),
-        "category_revenue": products.category_revenue(d.completed, d.products),
-        "top_products": products.top_products(products.product_revenue(d.completed, d.products)),
-        "cohort_retention": retention,
-        "cohort_pivot": cohort_ops.cohort_pivot(retention),
-        "churn_risk": churn,
-        "churn_summary": churn_ops.churn_summary(churn),
-        "overall_kpis": kpis.overall_kpis(d.completed),
-    }
-    return _write_results(spark, results, root + "/results", "csv")
+    written = {}
+    for name, table in result_tables(d).items():
+        path = f"{root}/results/{name}"
+        written[name] = (path, write_result(table, name, path).count())
+    path = f"{root}/results/overall_kpis"
+    written["overall_kpis"] = (path, _write_counted(kpis.overall_kpis(d.completed), path, "overall_kpis", "csv"))
+    return _manifest(spark, written)
+
+
+def ordered_result_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the eight result files in reading order and list their records.
+
+    Returns (file_name, line, label, amount) as read back from the files, whose
+    lines start at 1 after the header.
+    """
+    root = target or new_run_folder(spark, "ordered_result_files")
+    d = _stage_clean_tables(spark, RetailData(spark, folder), root + "/clean")
+    files = {}
+    for name, table in result_tables(d).items():
+        path = f"{root}/{name}.csv"
+        files[name] = (path, write_result(table, name, path))
+    return read_lines(spark, files)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -221,10 +226,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = Non
     root = target or new_run_folder(spark, "dashboard_refresh")
     d = _stage_clean_tables(spark, RetailData(spark, folder), root + "/clean")
     full = rfm.rfm_full(d.completed, d.customers, d.as_of)
-    months = cohort_ops.customer_months(d.completed)
-    retention = cohort_ops.cohort_retention(
-        cohort_ops.cohort_activity(months), cohort_ops.cohort_size(cohort_ops.first_orders(d.completed))
-    )
+    retention = cohort_ops.retention_of(d.completed)
     churn = churn_ops.churn_risk(churn_ops.customer_stats(d.completed, d.customers, d.as_of))
     overall = kpis.overall_kpis(d.completed)
     results = {
@@ -245,10 +247,7 @@ def chart_tables_export(spark: SparkSession, folder: str, target: str | None = N
     root = target or new_run_folder(spark, "chart_tables_export")
     d = _stage_clean_tables(spark, RetailData(spark, folder), root + "/clean")
     full = rfm.rfm_full(d.completed, d.customers, d.as_of)
-    months = cohort_ops.customer_months(d.completed)
-    retention = cohort_ops.cohort_retention(
-        cohort_ops.cohort_activity(months), cohort_ops.cohort_size(cohort_ops.first_orders(d.completed))
-    )
+    retention = cohort_ops.retention_of(d.completed)
     churn = churn_ops.churn_risk(churn_ops.customer_stats(d.completed, d.customers, d.as_of))
     summary = rfm.rfm_summary(full)
     categories = products.category_revenue(d.completed, d.products)

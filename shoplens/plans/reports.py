@@ -16,7 +16,7 @@ from shoplens.operators import churn as churn_ops
 from shoplens.operators import cohorts as cohort_ops
 from shoplens.operators import joins, kpis, products, rfm
 from shoplens.plans.data import RetailData
-from shoplens.sources.csv_files import read_result_csv, write_csv
+from shoplens.plans.result_files import write_result
 from shoplens.storage import new_run_folder
 
 ALL_SEGMENTS = tuple(r[0] for r in rfm.SEGMENT_RULES) + (rfm.DEFAULT_SEGMENT,)
@@ -46,11 +46,9 @@ def orders_with_products(spark: SparkSession, folder: str) -> DataFrame:
 # --- RFM -----------------------------------------------------------------
 
 
-def _saved(df: DataFrame, name: str, *order) -> DataFrame:
-    """Write a report's result file in ``order``, in a folder of its own, and return its rows."""
-    path = f"{new_run_folder(df.sparkSession, name)}/{name}.csv"
-    write_csv(df.orderBy(*order), path)
-    return read_result_csv(df.sparkSession, path, df.schema)
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a report's result file, in a folder of its own, and return the report's rows."""
+    return write_result(df, name, f"{new_run_folder(df.sparkSession, name)}/{name}.csv")
 
 
 def _rfm_full(d: RetailData) -> DataFrame:
@@ -75,13 +73,13 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_full(spark: SparkSession, folder: str) -> DataFrame:
     """The per-customer RFM table with scores, code, average and segment."""
-    return _saved(_rfm_full(RetailData(spark, folder)), "rfm_analysis", F.desc("monetary"), "customer_id")
+    return _saved(_rfm_full(RetailData(spark, folder)), "rfm_full")
 
 
 def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and rounded means per RFM segment."""
     summary = rfm.rfm_summary(_rfm_full(RetailData(spark, folder)))
-    return _saved(summary, "rfm_summary", F.desc("total_revenue"), "rfm_segment")
+    return _saved(summary, "rfm_summary")
 
 
 def segment_transitions(spark: SparkSession, folder: str, before=None, after=None) -> DataFrame:
@@ -117,13 +115,13 @@ def customer_stats(spark: SparkSession, folder: str) -> DataFrame:
 def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Customers silent over 90 days with their churn status."""
     risk = churn_ops.churn_risk(_stats(RetailData(spark, folder)))
-    return _saved(risk, "churn_risk", F.desc("total_spent"), F.desc("days_since_order"), "customer_id")
+    return _saved(risk, "churn_risk")
 
 
 def churn_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, spend and silence per churn status."""
     summary = churn_ops.churn_summary(churn_ops.churn_risk(_stats(RetailData(spark, folder))))
-    return _saved(summary, "churn_summary", F.desc("total_spent"), "churn_status")
+    return _saved(summary, "churn_summary")
 
 
 def churn_worklist(spark: SparkSession, folder: str, statuses=ALL_STATUSES) -> DataFrame:
@@ -139,7 +137,7 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, customers, order value and discount per category."""
     d = RetailData(spark, folder)
     revenue = products.category_revenue(d.completed, d.products)
-    return _saved(revenue, "category_revenue", F.desc("total_revenue"), "category")
+    return _saved(revenue, "category_revenue")
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +156,7 @@ def top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` best product names by revenue, ranked."""
     d = RetailData(spark, folder)
     top = products.top_products(products.product_revenue(d.completed, d.products), k)
-    return _saved(top, "top_products", "rank")
+    return _saved(top, "top_products")
 
 
 def flag_top_products(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -185,23 +183,19 @@ def cohort_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _retention(d: RetailData) -> DataFrame:
-    months = cohort_ops.customer_months(d.completed)
-    return cohort_ops.cohort_retention(
-        cohort_ops.cohort_activity(months),
-        cohort_ops.cohort_size(cohort_ops.first_orders(d.completed)),
-    )
+    return cohort_ops.retention_of(d.completed)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse monthly retention for the first twelve months."""
     retention = _retention(RetailData(spark, folder))
-    return _saved(retention, "cohort_retention", *retention.columns[:2])
+    return _saved(retention, "cohort_retention")
 
 
 def cohort_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Retention as cohort by offset, gaps null."""
     pivot = cohort_ops.cohort_pivot(_retention(RetailData(spark, folder)))
-    return _saved(pivot, "cohort_pivot", pivot.columns[0])
+    return _saved(pivot, "cohort_pivot")
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:

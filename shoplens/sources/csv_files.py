@@ -4,7 +4,8 @@ The options keep text byte for byte: quotes are escaped by doubling them,
 leading and trailing white space is neither trimmed on write nor on read,
 and quoted fields may span lines.  Spark reads only empty fields as null,
 so raw reads apply the missing-value tokens afterwards; result reads do not,
-because a result may legitimately hold text such as ``N/A``.
+because a result may legitimately hold text such as ``N/A``.  In result files
+``""`` is an empty text and a field without quotes or text is null.
 """
 
 from __future__ import annotations
@@ -35,12 +36,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read a raw export with every column as text and missing tokens as null.
 
-    Empty lines are skipped; a line of only commas is a row of nulls.
+    Empty lines are skipped; a line of only commas is a row of nulls.  A large
+    file is split between tasks only with ``multi_line=False``, for exports
+    whose fields hold no line breaks.
     """
-    df = spark.read.options(**_TEXT_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**_TEXT_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
     return blank_to_null(df)
 
 
@@ -48,7 +51,8 @@ def read_result_csv(
     spark: SparkSession, path: str, schema: StructType | None = None
 ) -> DataFrame:
     """Read a result file back with its declared types (inferred if none)."""
-    reader = spark.read.options(**_TEXT_OPTIONS)
+    # No field can equal this null text, so that "" stays an empty text.
+    reader = spark.read.options(**_TEXT_OPTIONS).option("nullValue", "\0").option("emptyValue", "")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)
