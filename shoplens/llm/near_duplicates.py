@@ -43,44 +43,50 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(CELLS - 1)).astype(np.int64)
 
 
-def shingle_counts(texts: DataFrame, length: int) -> np.ndarray:
-    """Number of shingles of all texts that fall in each of ``CELLS`` counters."""
+def shingle_ranks(texts: DataFrame, length: int) -> np.ndarray:
+    """How frequent the shingles in each of ``CELLS`` counters are, from 0 to 255.
+
+    A rank stands for a range of counts that grow by about an eighth, so one byte
+    per counter orders shingles of any corpus.
+    """
     blocks = 16
 
+    def blocks_of(total: np.ndarray) -> pa.RecordBatch:
+        parts = pa.array([part.tobytes() for part in np.split(total, blocks)], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), parts], ["block", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for words in read_words(batch["text"]):
-                np.add(total, np.bincount(_cell(_shingles(words, length)[1]), minlength=CELLS), out=total)
-        parts = pa.array([p.astype(np.int32).tobytes() for p in np.split(total, blocks)], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), parts], ["block", "counts"])
+                cells, counts = np.unique(_cell(_shingles(words, length)[1]), return_counts=True)
+                total[cells] += counts
+        yield blocks_of(total)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, part in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                sums[block] = sums.get(block, np.int64(0)) + np.frombuffer(part, np.int32)
-        parts = pa.array([s.tobytes() for s in sums.values()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), parts], ["block", "counts"])
+            for block, part in zip(batch["block"].to_pylist(), batch["counts"]):
+                sums[block] = sums.get(block, np.int64(0)) + np.frombuffer(part.as_buffer(), np.int64)
+        ranks = [np.minimum(6 * np.log2(1.0 + s), 255).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], ["block", "counts"])
 
     schema = "block int, counts binary"
-    found = texts.mapInArrow(count, schema).repartition(blocks, "block").mapInArrow(add, schema).collect()
-    total = np.zeros((blocks, CELLS // blocks), np.int64)
+    found = texts.mapInArrow(count, schema).repartition(blocks, "block").mapInArrow(rank, schema).collect()
+    ranks = np.zeros((blocks, CELLS // blocks), np.uint8)
     for block, part in found:
-        total[block] = np.frombuffer(part, np.int64)
-    return total.reshape(-1)
+        ranks[block] = np.frombuffer(part, np.uint8)
+    return ranks.reshape(-1)
 
 
-def _set_maker(
-    spark: SparkSession, length: int, percent: int, counts: np.ndarray
-) -> Callable[..., DataFrame]:
+def _set_maker(length: int, percent: int, order: Broadcast) -> Callable[..., DataFrame]:
     """A function of (rows, wanted) that gives the set of each row's text.
 
     Rows have ``key`` and ``text``.  The result has a digest, the size and the
     shingles of each set: only the first ones, from rare to frequent, or, for
-    the rows whose keys are in the filter ``wanted``, the whole set.
+    the rows whose keys are in the filter ``wanted``, the whole set.  ``order``
+    has the shingles' ranks.
     """
-    order = spark.sparkContext.broadcast(counts)
 
     def make(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
         whole = wanted is not None
@@ -164,18 +170,23 @@ def _verified(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, make_sets,
     def is_asked(keys: pa.Array) -> pa.Array:
         return _in_filter(asked, keys)
 
-    firsts = firsts.where(is_asked("set"))
-    pairs = _both_sets(pairs, firsts.select("set", "size", "shingles")).where(enough(common + rest))
+    # A step of its own: two Python steps in one task would hold two workers.
+    asked_sets = firsts.where(is_asked("set")).select("set", "size", "shingles")
+    pairs = _both_sets(pairs, asked_sets).where(enough(common + rest))
     pairs = staged(pairs.select("a", "b"), "likely-pairs")
     wanted = _key_filter(firsts.join(named(pairs), "set", "left_semi").select("key"), 2 * pairs.count())
     sets = make_sets(texts, wanted).select("set", "size", "shingles")
-    return staged(_both_sets(pairs, sets).where(enough(common)).select("a", "b"), "set-links")
+    links = staged(_both_sets(pairs, sets).where(enough(common)).select("a", "b"), "set-links")
+    asked.destroy()
+    wanted.destroy()
+    return links
 
 
 def _groups(keyed: DataFrame, length: int, percent: int) -> DataFrame:
     """``n_shingles`` and ``_group`` for each ``_key`` of ``keyed``, which has
     ``doc_id``, ``key`` (a hash of id and text) and ``text``."""
-    make_sets = _set_maker(keyed.sparkSession, length, percent, shingle_counts(keyed.select("text"), length))
+    order = keyed.sparkSession.sparkContext.broadcast(shingle_ranks(keyed.select("text"), length))
+    make_sets = _set_maker(length, percent, order)
     known = staged(make_sets(keyed), "shingle-sets")
 
     # One text stands for all texts with the same set.
@@ -216,6 +227,7 @@ def _groups(keyed: DataFrame, length: int, percent: int) -> DataFrame:
         .distinct()
     )
     links = links.unionAll(_verified(open_pairs, firsts, keyed, make_sets, percent))
+    order.destroy()
     groups = connected_components(links).withColumnRenamed("node", "set")
 
     return known.select("key", "set", "size").distinct().join(groups, "set", "left").select(
