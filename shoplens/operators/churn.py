@@ -25,12 +25,6 @@ STATUS_ICONS = {
 }
 CURRENCY = "₱"
 
-CUSTOMER_STATS_COLUMNS = (
-    "customer_id", "full_name", "email", "tier", "region", "channel",
-    "total_orders", "total_spent", "last_order_date", "days_since_order",
-    "first_order_date",
-)
-
 
 def customer_stats(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
     """Orders, exact spend, first and last order and days silent per customer row."""
@@ -67,6 +61,25 @@ def churn_risk(stats: DataFrame, silence_days: int = SILENCE_DAYS) -> DataFrame:
     )
 
 
+def winback_offers(churn: DataFrame, completed: DataFrame, products: DataFrame) -> DataFrame:
+    """High-value churned customers with the category of their latest purchase.
+
+    Of several purchases on the last day the one with the highest revenue
+    decides, then the category that comes first.  Orders without a date, or of
+    products without a category, are no purchases.
+    """
+    lost = churn.where(F.col("churn_status") == "High Value Churned")
+    mine = completed.where("order_date is not null").join(lost.select("customer_id"), "customer_id", "left_semi")
+    # The latest and then highest order of each product is all that can decide.
+    last = mine.groupBy("customer_id", "product_id").agg(F.max(F.struct("order_date", "revenue")).alias("last"))
+    categories = products.where("category is not null").select("product_id", "category").distinct()
+    order = F.struct(-F.unix_date("last.order_date"), F.col("last.revenue").isNull(), -F.col("last.revenue"), "category")
+    chosen = last.join(categories, "product_id").groupBy("customer_id").agg(F.min_by("category", order).alias("last_category"))
+    return lost.join(chosen, "customer_id", "left").select(
+        "customer_id", "full_name", "email", "tier", "region", "channel", "total_spent", "last_order_date", "last_category"
+    )
+
+
 def churn_summary(churn: DataFrame) -> DataFrame:
     """Per status: customers, mean and total spend, mean days silent; unrounded."""
     spent = F.col("total_spent").cast("decimal(38,2)")
