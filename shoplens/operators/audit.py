@@ -4,31 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import parse_decimal
 from shoplens.operators.cleaning import PRICE_SENTINEL
 
 
-def _count_row(df: DataFrame, table: str, metric: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit(table).alias("table_name"), F.lit(metric).alias("metric"), "value"
-    )
+def defect_counts() -> list[Column]:
+    """Aggregates over deduplicated raw orders: rows that the cleaning will repair or drop."""
+    return [
+        F.count_if(parse_decimal("unit_price") == F.lit(PRICE_SENTINEL)).alias("sentinel_prices"),
+        F.count_if(parse_decimal("quantity").isNull()).alias("null_quantities"),
+        F.count_if(F.col("customer_id").isNull()).alias("missing_customer"),
+    ]
 
 
 def cleaning_audit(
     raw: Mapping[str, DataFrame],
     clean: Mapping[str, DataFrame],
-    deduped_orders: DataFrame,
+    defects: Mapping[str, int],
 ) -> DataFrame:
     """Long table (table_name, metric, value) of the cleaning counts.
 
     For every table: raw rows (blank rows included), clean rows and removed
-    rows.  For orders also, counted after deduplication and before rows are
-    dropped for a missing key: sentinel prices, null quantities and orders
-    without a customer.  Each count is a one-row aggregate or a scalar
-    subquery.
+    rows.  For orders also ``defects``, the values of ``defect_counts`` after
+    deduplication.  Each other count is a one-row aggregate or a scalar subquery.
     """
     parts = []
     for table in ("customers", "products", "orders"):
@@ -42,16 +43,9 @@ def cleaning_audit(
                        "'removed_rows', raw_rows - clean_rows) AS (metric, value)"),
             )
         )
-    defects = deduped_orders.agg(
-        F.count_if(parse_decimal("unit_price") == F.lit(PRICE_SENTINEL)).alias("sentinel_prices"),
-        F.count_if(parse_decimal("quantity").isNull()).alias("null_quantities"),
-        F.count_if(F.col("customer_id").isNull()).alias("missing_customer"),
-    )
     parts.append(
-        defects.select(
-            F.lit("orders").alias("table_name"),
-            F.expr("stack(3, 'sentinel_prices', sentinel_prices, 'null_quantities', "
-                   "null_quantities, 'missing_customer', missing_customer) AS (metric, value)"),
+        clean["orders"].sparkSession.createDataFrame(
+            [("orders", metric, count) for metric, count in defects.items()], "table_name string, metric string, value long"
         )
     )
     out = parts[0]
@@ -60,26 +54,6 @@ def cleaning_audit(
     return out.select("table_name", "metric", F.col("value").cast("long").alias("value"))
 
 
-def verify_load(expected: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: rows the cleaning produced, rows read back, and whether equal.
-
-    A stored table that cannot be read raises; it never becomes a row with
-    ``ok`` false.
-    """
-    rows = None
-    for table, df in expected.items():
-        pair = df.agg(F.count(F.lit(1)).alias("expected_rows")).select(
-            "expected_rows", stored[table].agg(F.count(F.lit(1))).scalar().alias("stored_rows")
-        ).select(
-            F.lit(table).alias("table_name"),
-            "expected_rows",
-            "stored_rows",
-            (F.col("expected_rows") == F.col("stored_rows")).alias("ok"),
-        )
-        rows = pair if rows is None else rows.unionByName(pair)
-    return rows
-
-
 def order_resend_conflicts(orders: DataFrame) -> DataFrame:
     """Order ids with two or more clean rows: copies, statuses and dates seen.
 

@@ -103,11 +103,6 @@ def rfm_classify(scored: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segments(scored: DataFrame) -> DataFrame:
-    """Add the segment name of each score triple (with code and average)."""
-    return rfm_classify(scored)
-
-
 def rfm_full(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
     """Base metrics, scores, code, average and segment per customer row."""
     return rfm_classify(rfm_scores(rfm_base(completed, customers, as_of))).select(*RFM_FULL_COLUMNS)

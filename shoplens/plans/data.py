@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from shoplens.operators import cleaning
+from shoplens.operators import audit, cleaning
 from shoplens.sources.raw import RawTables, read_raw_table, read_raw_tables
 from shoplens.storage import staged
 
@@ -35,6 +35,7 @@ class RetailData:
         self.folder = folder
         self.as_of = as_of
         self._raw_orders = raw_orders
+        self._defects = Observation()
 
     @classmethod
     def from_clean(
@@ -75,7 +76,14 @@ class RetailData:
     @cached_property
     def parsed_orders(self) -> DataFrame:
         """Deduplicated, parsed orders, written once: later steps read the columns they need."""
-        return staged(cleaning.parse_orders(self.deduped_orders), "parsed-orders")
+        counted = self.deduped_orders.observe(self._defects, *audit.defect_counts())
+        return staged(cleaning.parse_orders(counted), "parsed-orders")
+
+    @property
+    def order_defects(self) -> dict[str, int]:
+        """Counts of broken order rows, taken while the orders were parsed."""
+        self.parsed_orders
+        return self._defects.get
 
     @cached_property
     def orders(self) -> DataFrame:

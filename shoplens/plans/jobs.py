@@ -72,10 +72,7 @@ def clean_orders_job(spark: SparkSession, folder: str, target: str | None = None
     d = RetailData(spark, folder)
     target = target or new_run_folder(spark, "clean_orders") + "/orders"
     _write_counted(d.orders, target, "orders")
-    defects_row = d.deduped_orders.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("missing_customer")
-    ).first()
-    log.info("orders without customer after dedup: %d", defects_row["missing_customer"])
+    log.info("orders: %s", ", ".join(f"{name} {count}" for name, count in d.order_defects.items()))
     return read_table(spark, target)
 
 
@@ -122,7 +119,7 @@ def clean_load_all(spark: SparkSession, folder: str, target: str | None = None)
     audit_df = audit.cleaning_audit(
         {"customers": d.raw.customers, "products": d.raw.products, "orders": d.raw.orders},
         {t: read_table(spark, f"{root}/{t}") for t in TABLES},
-        d.deduped_orders,
+        d.order_defects,
     )
     write_table(audit_df, f"{root}/cleaning_audit")
     raw = (
@@ -150,7 +147,7 @@ def cleaning_audit(spark: SparkSession, folder: str, target: str | None = None)
     report = audit.cleaning_audit(
         {"customers": d.raw.customers, "products": d.raw.products, "orders": d.raw.orders},
         {"customers": d.customers, "products": d.products, "orders": d.orders},
-        d.deduped_orders,
+        d.order_defects,
     )
     path = target or new_run_folder(spark, "cleaning_audit") + "/cleaning_audit"
     write_table(report, path)

@@ -68,6 +68,3 @@ RFM_SUMMARY = StructType(
         StructField("total_revenue", DoubleType(), True),
     ]
 )
-
-# Columns that identify one customer row after the customer join.
-CUSTOMER_KEY = ("customer_id", "full_name", "tier", "region", "channel", "email")

@@ -53,7 +53,7 @@ def test_cleaning_audit_counts(spark, dirty):
     report = audit.cleaning_audit(
         {"customers": empty, "products": empty, "orders": dirty},
         {"customers": empty, "products": empty, "orders": cleaning.clean_orders(dirty)},
-        deduped,
+        deduped.agg(*audit.defect_counts()).first().asDict(),
     )
     got = {(r.table_name, r.metric): r.value for r in report.collect()}
     assert got[("orders", "raw_rows")] == 9

@@ -120,3 +120,12 @@ def test_approx_price_medians_rank_error(spark, small_dir):
         assert r.prices == len(prices[r.product_id])
         assert close(prices[r.product_id], r.median_price)
         assert close(every, r.global_median)
+
+
+def test_approx_global_median_counts_filled_prices(spark):
+    from shoplens.operators.approx import approx_product_price_medians
+
+    # Most prices of the dear product are missing, so its median decides.
+    rows = [("a", 1.0)] * 5 + [("b", 9.0)] * 2 + [("b", None)] * 20 + [(None, None)] * 50
+    out = approx_product_price_medians(spark.createDataFrame(rows, "product_id string, unit_price double")).collect()
+    assert sorted(map(tuple, out)) == [("a", 5, 1.0, 9.0), ("b", 2, 9.0, 9.0)]
