@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.storage import staged
+from shoplens.storage import release, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,4 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = staged(ordered(large), "links")
         least = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("least"))
         small = large.join(least, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = staged(ordered(small.unionAll(least.toDF("a", "b"))), "links")
+        done, edges = (edges, large), staged(ordered(small.unionAll(least.toDF("a", "b"))), "links")
+        release(*done)

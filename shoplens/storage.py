@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _OUTPUT_CONF = "spark.shoplens.outputDir"
+#: Folders that ``staged`` made in this process, by the frame that reads them.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,4 +73,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     folder = new_run_folder(df.sparkSession, name)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _STAGED[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete what ``staged`` wrote for these frames, which must be its own results.
+
+    Call it once all that was derived from them is itself written: a frame still
+    to be computed, or computed again after the loss of an executor, needs them.
+    """
+    for table in tables:
+        sc = table.sparkSession.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(table))
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
