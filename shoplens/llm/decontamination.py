@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import carries_columns
+
 #: ASCII characters that are neither letters nor digits; they separate words.
 GAPS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 WINDOW = 13
@@ -69,6 +71,7 @@ def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, found)
 
 
+@carries_columns("doc_id", "text")
 def mark_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside benchmark windows),
     ``items`` (sorted ids of the items found) and ``contaminated``.
@@ -77,8 +80,6 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and empty texts have no words and are clean; an item without id counts as
     a hit but is not listed.  Columns of these names are replaced.
     """
-    added = ("n_words", "n_hit", "items", "contaminated")
-
     def cover(state: Column, hit: Column) -> Column:
         end = hit["start"] + hit["length"]
         fresh = F.greatest(end - F.greatest(hit["start"], state["reach"]), F.lit(0))
@@ -98,7 +99,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.sort_array(F.array_distinct(F.flatten("items"))).alias("items"),
         )
     )
-    counted = docs.drop(*added).withColumn(
+    counted = docs.withColumn(
         "n_words", F.size(_words("text")).cast("long")
     ).withColumn("_text", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_version"))

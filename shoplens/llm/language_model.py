@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import carries_columns
 from shoplens.llm.count_filter import build_parts, in_segment_of
 from shoplens.llm.samples import held_out
 from shoplens.storage import staged
@@ -144,6 +145,7 @@ def _part_scores(model: Broadcast, table: Broadcast, below: float) -> Callable[.
     return score
 
 
+@carries_columns("doc_id", "text")
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known`` (tokens that occur in the
     ``training`` texts), ``train_tokens``, ``base_score`` and ``score``.
@@ -202,11 +204,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         scores = scores.join(more, same("_id", "_more_id") & same("_scored", "_more")).select(
             *(c for c in scores.columns if c != "score"), (F.col("score") + F.col("more")).alias("score")
         )
-    kept = docs.drop(*added)
     return (
-        kept.withColumn("_version", version)
+        docs.withColumn("_version", version)
         .join(scores, same("doc_id", "_id") & same("_version", "_scored"))
-        .select(*kept.columns, *added)
+        .select(*docs.columns, *added)
     )
 
 

@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import carries_columns
 from shoplens.storage import staged
 
 #: White space beside the blank itself.
@@ -54,6 +55,7 @@ def target_words(
     return targets
 
 
+@carries_columns("doc_id", "source", "text")
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -69,7 +71,6 @@ def mix_sources(
     may be copied without effect.  Reruns on the same rows agree: ties are
     broken by ``doc_id`` and text.  The driver holds one number per source.
     """
-    docs = docs.drop("size", "source_size", "target", "copies", "taken")
     kept = docs.columns
     key = F.xxhash64("doc_id", "text")
     sized = docs.withColumn("size", word_count("text")).withColumn("_key", key)
@@ -78,6 +79,13 @@ def mix_sources(
     )
 
 
+@carries_columns("doc_id", "source", "text")
+def copies_in_mix(docs: DataFrame) -> DataFrame:
+    """A row of ``docs`` for each copy that the mix takes, numbered by ``copy``."""
+    copies = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies")))
+    return mix_sources(docs).select(*docs.columns, copies.alias("copy"))
+
+
 def _numbered(sized, weights, share, most, seed) -> DataFrame:
     spark = sized.sparkSession
     part = F.pmod("_key", F.lit(_PARTS))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import carries_columns
 from shoplens.llm.count_filter import build_filter
 from shoplens.llm.words import Words, read_words, window_hashes
 
@@ -139,6 +140,7 @@ def repeated_starts(docs: DataFrame, depth: int = DEPTH, group_rows: int = GROUP
     )
 
 
+@carries_columns("doc_id", "text")
 def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``docs`` with ``kept`` (the text without repeated passages, its words
     joined by blanks), ``n_words`` and ``n_removed``.
@@ -148,7 +150,6 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     Documents without id come last.  Null and shorter texts lose nothing.
     Columns of these names are replaced, all others are kept.
     """
-    docs = docs.drop("kept", "n_words", "n_removed")
 
     @F.arrow_udf("kept string, n_words long, n_removed long")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:

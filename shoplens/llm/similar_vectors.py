@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import carries_columns
 from shoplens.operators.components import connected_components
 from shoplens.storage import staged
 
@@ -105,6 +106,7 @@ def _links(batch: pa.RecordBatch, least: float) -> pa.RecordBatch | None:
     )
 
 
+@carries_columns("vec_id", "embedding", "label")
 def similar_vectors(vectors: DataFrame, least: float = 0.93, pivots: int = PIVOTS) -> DataFrame:
     """``vectors`` with ``n_links``, ``component_id`` and ``kept``.
 
@@ -114,7 +116,6 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, pivots: int = PIVOT
     ``vec_id`` reachable by links, ``kept`` marks the vectors that bear it.
     Columns of these names are replaced.
     """
-    vectors = vectors.drop("n_links", "component_id", "kept")
     spark = vectors.sparkSession
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = (

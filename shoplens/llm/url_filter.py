@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import carries_columns
 from shoplens.storage import staged
 
 RULES = {
@@ -139,6 +140,7 @@ def mean_ratios(urls: DataFrame, model: DataFrame) -> DataFrame:
     return sums.select("url", (F.col("sum") / F.col("n")).alias("ratio"))
 
 
+@carries_columns("url")
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``ratio`` and ``verdict``.
 
@@ -149,7 +151,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     is missing.  Columns of these names are replaced.
     """
     host, path = split_url("url")
-    known = pages.drop("host", "path", "rule", "ratio", "verdict").withColumns({"host": host, "path": path})
+    known = pages.withColumns({"host": host, "path": path})
     known = known.withColumn("rule", matching_rule(rules))
     stated = F.lit(None).cast("string")
     for rule, verdict in rules.items():

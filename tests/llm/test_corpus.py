@@ -278,3 +278,49 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
     mixed = corpus_pipeline.run(spark, small_dir)
     assert mixed.columns == [*docs.columns, "copy"]
     assert mixed.select("doc_id").distinct().count() > 0.5 * docs.count()
+
+
+#: Names of helper columns inside the operators, and of columns that they add.
+_CLASHING = (
+    "offset s z p _part _place starts _cut _key _group _name _id _version _found _text component node set size "
+    "Target copies copy version word window items runs score more known base rare label_id gram _verdict _judged"
+).split()
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        mixing.mix_sources,
+        mixing.copies_in_mix,
+        repeats.remove_repeats,
+        near_duplicates.near_duplicates,
+        near_duplicates.one_of_each_group,
+        lambda docs: decontamination.mark_contamination(docs, docs.select(docs.doc_id.alias("item_id"), "text")),
+        lambda docs: language_model.score_texts(docs, docs),
+        lambda docs: url_filter.judge_urls(docs.withColumnRenamed("text", "url")),
+        lambda docs: similar_vectors.similar_vectors(
+            docs.selectExpr("doc_id as vec_id", "array(1.0D, length(text)) as embedding", "1 as label", *_CLASHING)
+        ),
+    ],
+)
+def test_other_columns_are_carried(spark, operator):
+    rows = [(1, "a", "one two  three"), (2, None, None), (2, "b", ""), (None, "a", "one two  three four")]
+    plain = _frame(spark, rows, "doc_id long, source string, text string")
+    docs = plain.selectExpr("*", *(f"concat('{c}', doc_id) as {c}" for c in _CLASHING))
+    got = operator(docs)
+    names = [c.lower() for c in got.columns]
+    assert len(set(names)) == len(names) and {c.lower() for c in _CLASHING} <= set(names)
+    kept = [c for c in ("offset", "z", "_key", "window") if c in got.columns]
+    owner = "vec_id" if "vec_id" in got.columns else "doc_id"
+    found = got.collect()
+    assert found and len(kept) == 4
+    assert all(r[c] == (None if r[owner] is None else f"{c}{r[owner]}") for r in found for c in kept)
+
+
+def test_pipeline_stages_carry_columns(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    docs = docs.selectExpr("*", "doc_id as score", "doc_id as n_hit", "doc_id as size", "'x' as copy")
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns, name
+        assert kept.where("score <> doc_id or n_hit <> doc_id or size <> doc_id").count() == 0
