@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, mixing, near_duplicates, personal_data, quality
+from shoplens.llm.columns import carries_columns
 from shoplens.storage import staged
 
 
+@carries_columns("doc_id", "text", argument=1)
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that the quality classifier rejects."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -28,6 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return near_duplicates.one_of_each_group(docs)
 
 
+@carries_columns("doc_id", "text", argument=1)
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
@@ -42,8 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The final mix: a row for each copy taken, numbered by ``copy``."""
-    copies = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies")))
-    return mixing.mix_sources(docs).select(*docs.columns, copies.alias("copy"))
+    return mixing.copies_in_mix(docs)
 
 
 STAGES = [
