@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.components import connected_components
+from shoplens.llm.columns import carries_columns
 from shoplens.llm.count_filter import build_filter
-from shoplens.storage import staged
+from shoplens.storage import release, staged
 from shoplens.llm.words import Words, mix, read_words, window_hashes
 
 #: Counters by which shingles are ordered; they only set the speed.
@@ -163,8 +164,8 @@ def _verified(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, make_sets,
     rest = F.greatest(*(F.col(f"size_{i}") - F.size(f"shingles_{i}") for i in "ab"))
     named = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
 
-    pairs = staged(pairs, "open-pairs")
-    asked = _key_filter(named(pairs), 2 * pairs.count())
+    open_pairs = staged(pairs, "open-pairs")
+    asked = _key_filter(named(open_pairs), 2 * open_pairs.count())
 
     @F.arrow_udf("boolean")
     def is_asked(keys: pa.Array) -> pa.Array:
@@ -172,11 +173,12 @@ def _verified(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, make_sets,
 
     # A step of its own: two Python steps in one task would hold two workers.
     asked_sets = firsts.where(is_asked("set")).select("set", "size", "shingles")
-    pairs = _both_sets(pairs, asked_sets).where(enough(common + rest))
+    pairs = _both_sets(open_pairs, asked_sets).where(enough(common + rest))
     pairs = staged(pairs.select("a", "b"), "likely-pairs")
     wanted = _key_filter(firsts.join(named(pairs), "set", "left_semi").select("key"), 2 * pairs.count())
     sets = make_sets(texts, wanted).select("set", "size", "shingles")
     links = staged(_both_sets(pairs, sets).where(enough(common)).select("a", "b"), "set-links")
+    release(open_pairs, pairs)
     asked.destroy()
     wanted.destroy()
     return links
@@ -192,6 +194,8 @@ def _groups(keyed: DataFrame, length: int, percent: int) -> DataFrame:
     # One text stands for all texts with the same set.
     one = F.min_by(F.struct("key", "size", "shingles"), "key").alias("one")
     firsts = staged(known.where("size > 0").groupBy("set").agg(one).select("set", "one.*"), "first-shingles")
+    sets = staged(known.select("key", "set", "size").distinct(), "text-sets")
+    release(known)
     entries = firsts.select("set", "size", F.posexplode("shingles").alias("at", "shingle"))
     listed = Window.partitionBy("shingle")
     lists = (
@@ -210,14 +214,15 @@ def _groups(keyed: DataFrame, length: int, percent: int) -> DataFrame:
         .count()
     )
     led = votes.groupBy(F.col("set").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    links = _verified(led, firsts, keyed, make_sets, percent)
+    led_links = _verified(led, firsts, keyed, make_sets, percent)
 
-    groups = connected_components(links)
+    groups = connected_components(led_links)
     grouped = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
         "shingle", "set", "size", "at", F.coalesce("component", "set").alias("group")
     )
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
     grouped = staged(grouped.join(mixed.select("shingle"), "shingle"), "mixed-lists")
+    release(lists)
     left, right = (grouped.select("shingle", *(F.col(c).alias(f"{c}_{i}") for c in ("set", "size", "at", "group"))) for i in "ab")
     reach = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     open_pairs = (
@@ -226,22 +231,28 @@ def _groups(keyed: DataFrame, length: int, percent: int) -> DataFrame:
         .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
         .distinct()
     )
-    links = links.unionAll(_verified(open_pairs, firsts, keyed, make_sets, percent))
+    open_links = _verified(open_pairs, firsts, keyed, make_sets, percent)
+    release(grouped, firsts)
     order.destroy()
-    groups = connected_components(links).withColumnRenamed("node", "set")
+    groups = connected_components(led_links.unionAll(open_links)).withColumnRenamed("node", "set")
+    release(led_links, open_links)
 
-    return known.select("key", "set", "size").distinct().join(groups, "set", "left").select(
+    placed = sets.join(groups, "set", "left").select(
         F.col("key").alias("_key"),
         F.col("size").cast("long").alias("n_shingles"),
         # Sets without shingles stay alone.
         F.when(F.col("size") > 0, F.coalesce("component", "set")).alias("_group"),
     )
+    placed = staged(placed, "text-groups")
+    release(sets)
+    return placed
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
 
 
+@carries_columns("doc_id", "text")
 def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of texts linked as in ``near_duplicates``.
 
@@ -258,6 +269,7 @@ def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     return single.join(staged(chosen.select("_key"), "chosen-texts"), "_key", "left_semi").select(*docs.columns)
 
 
+@carries_columns("doc_id", "text")
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``component_id``.
 
@@ -267,7 +279,6 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     link with nothing.  A document without id is in a component but never
     names it.  Columns of these names are replaced.
     """
-    docs = docs.drop("n_shingles", "component_id")
     keyed = _keyed(docs)
     placed = _groups(keyed, length, percent)
     marked = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(placed, "_key")
