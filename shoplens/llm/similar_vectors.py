@@ -4,11 +4,15 @@ A vector is described by its nearest reference points (pivots).  Inverted
 lists hold the vectors of a label that have the same two pivots among their
 nearest, so vectors that share at least two pivots meet in a list.  Cosines in
 double precision then decide.  Equal vectors are indexed as one.
+
+Text embeddings often share a large common part, which makes all of them look
+near to each other.  It is then taken off before pivots are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -22,8 +26,12 @@ from shoplens.storage import staged
 
 #: Reference points, chosen from a sample of eight times as many vectors.
 PIVOTS = 256
-#: Nearest pivots that describe a vector.
+#: Nearest pivots that describe a vector; more, up to the second number, where
+#: vectors have a common part.
 NEAREST = 5
+MOST_NEAREST = 10
+#: Share of barely similar pairs that must meet in a list of such vectors.
+RECALL = 0.95
 #: Vectors of one list that are compared at once; longer lists are split into
 #: parts, and every part meets every other.
 PART_ROWS = 2000
@@ -58,12 +66,56 @@ def choose_pivots(sample: np.ndarray, pivots: int) -> np.ndarray:
     return np.stack(taken) if taken else np.zeros((0, sample.shape[1]))
 
 
-def _lists_of(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The inverted lists of each vector: one for each pair of its nearest pivots."""
-    take = min(NEAREST, len(pivots))
-    nearest = np.sort(np.argsort(-(points @ pivots.T), axis=1, kind="stable")[:, :take], axis=1)
-    pairs = [nearest[:, i] * len(pivots) + nearest[:, j] for i, j in combinations(range(take), 2)]
-    return np.sort(np.stack(pairs or [nearest[:, 0]], axis=1), axis=1)
+@dataclass(frozen=True)
+class PivotIndex:
+    """``centre`` is taken off every vector before its ``nearest`` pivots are found."""
+
+    centre: np.ndarray
+    pivots: np.ndarray
+    nearest: int = NEAREST
+
+    def lists_of(self, points: np.ndarray) -> np.ndarray:
+        """The inverted lists of each vector: one for each pair of its nearest pivots."""
+        take = min(self.nearest, len(self.pivots))
+        order = np.argsort(-(_centred(points, self.centre) @ self.pivots.T), axis=1, kind="stable")
+        nearest = np.sort(order[:, :take], axis=1)
+        pairs = [nearest[:, i] * len(self.pivots) + nearest[:, j] for i, j in combinations(range(take), 2)]
+        return np.sort(np.stack(pairs or [nearest[:, 0]], axis=1), axis=1)
+
+
+def _centred(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    if not centre.any():
+        return points
+    moved = points - centre
+    return moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-12)
+
+
+def fit_index(sample: np.ndarray, pivots: int, least: float) -> PivotIndex:
+    """An index for vectors like the unit vectors of ``sample``.
+
+    Vectors with a common part leave few pivots that are far from each other.
+    If there are at least twice as many without that part, it is taken off, and
+    vectors are described by as many pivots as it takes for pairs of cosine
+    ``least``, made from the sample, to meet.  If they still do not, as in a
+    table of one dense group, the few pivots stay.
+    """
+    plain = PivotIndex(np.zeros(sample.shape[1]), choose_pivots(sample, pivots))
+    if len(sample) < 2 or len(plain.pivots) == pivots:
+        return plain
+    centre = sample.mean(axis=0)
+    apart = choose_pivots(_centred(sample, centre), pivots)
+    if len(apart) < 2 * len(plain.pivots):
+        return plain
+    turn = np.random.default_rng(11).normal(size=sample.shape)
+    turn -= (turn * sample).sum(axis=1, keepdims=True) * sample
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-12)
+    partners = least * sample + np.sqrt(max(0.0, 1 - least**2)) * turn
+    for nearest in range(NEAREST, MOST_NEAREST + 1):
+        index = PivotIndex(centre, apart, nearest)
+        met = [np.isin(a, b).any() for a, b in zip(index.lists_of(sample), index.lists_of(partners))]
+        if np.mean(met) >= RECALL:
+            return index
+    return plain
 
 
 def _links(batch: pa.RecordBatch, least: float) -> pa.RecordBatch | None:
@@ -130,11 +182,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, pivots: int = PIVOT
         "vectors",
     )
     sample = points.orderBy(F.xxhash64("id"), "id").limit(8 * pivots).select("vector").toArrow()
-    reference = choose_pivots(_matrix(sample["vector"].combine_chunks()), pivots)
+    index = fit_index(_matrix(sample["vector"].combine_chunks()), pivots, least)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = _lists_of(_matrix(batch["vector"], reference.shape[1]), reference)
+            lists = index.lists_of(_matrix(batch["vector"], len(index.centre)))
             offsets = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * lists.shape[1])
             column = pa.ListArray.from_arrays(offsets, pa.array(lists.reshape(-1)))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "lists"])

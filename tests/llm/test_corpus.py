@@ -324,3 +324,32 @@ def test_pipeline_stages_carry_columns(spark, small_dir):
         kept = stage(spark, docs, small_dir)
         assert kept.columns == docs.columns, name
         assert kept.where("score <> doc_id or n_hit <> doc_id or size <> doc_id").count() == 0
+
+
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.7])
+def test_vector_index_keeps_pivots_and_pairs_when_vectors_have_a_common_part(spark, common):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    n, size = 3000, 48
+    a = np.sqrt(common) * unit(rng.normal(size=size)) + np.sqrt(1 - common) * unit(rng.normal(size=(n, size)))
+    a = unit(a)
+    turn = rng.normal(size=a.shape)
+    turn = unit(turn - (turn * a).sum(1, keepdims=True) * a)
+    b = 0.94 * a + np.sqrt(1 - 0.94**2) * turn
+    index = similar_vectors.fit_index(a[:2048], 256, 0.93)
+    assert len(index.pivots) > 100
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([a, b]))]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    every = np.concatenate([a, b])
+    linked = (every @ every.T >= 0.93).sum() - len(every)
+    total = sum(r.n_links for r in found.select("n_links").collect())
+    assert 0.93 * linked <= total <= linked
+
+
+def test_vector_index_of_one_dense_group_misses_nothing():
+    rng = np.random.default_rng(4)
+    points = np.ones(32) + 0.15 * rng.normal(size=(500, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    lists = similar_vectors.fit_index(points, 64, 0.93).lists_of(points)
+    near = np.argwhere(np.triu(points @ points.T >= 0.93, 1))[:3000]
+    assert np.mean([np.isin(lists[i], lists[j]).any() for i, j in near]) >= 0.95
