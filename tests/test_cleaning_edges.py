@@ -181,3 +181,11 @@ def test_segment_transitions_counts_every_customer_once(spark):
     assert sum(r.customers for r in rows) == 6
     assert sum(r.customers for r in rows if r.from_segment is None) == 2
     assert all(r.to_segment is not None for r in rows)
+
+
+def test_repeats_are_dropped_in_more_tasks_as_rows_grow(spark):
+    """Rows are dealt out before they are compared, so one task holds a bounded number."""
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", "x")], "k string, v string")
+    unique = cleaning.drop_duplicate_rows(df, rows=20 * cleaning.ROWS_PER_TASK)
+    assert unique.rdd.getNumPartitions() == 20
+    assert sorted(unique.collect(), key=str) == [("a", None), ("b", "x")]
