@@ -1,21 +1,25 @@
 """Streaming intake of raw order files.
 
 New export files in a source folder are read as a stream of all-text rows.
-Missing tokens become null, blank rows are dropped, and exact repeats are
-dropped however far apart they arrive: the deduplication keeps every
-distinct row it has seen in the query's state store, which is partitioned
-by the row's hash and persisted in the checkpoint, so it spreads over the
-cluster and survives restarts.  Rows that arrive late are kept.
+Each micro-batch is cleaned like an export: missing tokens become null, blank
+rows and exact repeats are dropped.  Rows that the landing folder already holds
+are dropped too, however long ago they arrived, and the rest is appended.  The
+landed rows are thus the only memory of the stream: no state store holds a
+second copy of them, and a batch that is repeated after a failure adds just what
+is still missing.  Rows that arrive late are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.tokens import null_if_missing
+from shoplens.operators.cleaning import dedup_raw_orders
 from shoplens.schemas import RAW_ORDERS
+from shoplens.storage import release, staged
 
 ORDER_FILES = "orders_raw*.parquet"
 
@@ -33,11 +37,35 @@ def order_stream(
     return reader.parquet(f"{source}/{file_glob}")
 
 
-def clean_intake(stream: DataFrame) -> DataFrame:
-    """Tokens to null, blank rows dropped, exact repeats dropped (stateful)."""
-    cols = RAW_ORDERS.names
-    nulled = stream.select([null_if_missing(F.col(c)).alias(c) for c in cols])
-    return nulled.dropna(how="all").dropDuplicates(cols)
+def landed_orders(spark: SparkSession, landing: str) -> DataFrame:
+    """The rows that an intake has landed so far."""
+    return spark.read.schema(RAW_ORDERS).parquet(landing)
+
+
+def land_new_orders(batch: DataFrame, landing: str) -> None:
+    """Append the rows of ``batch`` that ``landing`` lacks, one copy of each.
+
+    The landed rows are only read, not shuffled, while the batch is small enough
+    to be broadcast.
+    """
+    spark = batch.sparkSession
+    # Makes the folder, so that it can be read before the first rows land.
+    spark.createDataFrame([], RAW_ORDERS).write.mode("ignore").parquet(landing)
+    landed = landed_orders(spark, landing)
+    rows = dedup_raw_orders(batch)
+    if not landed.isEmpty():
+        rows = staged(rows, "order-batch")
+        known = staged(landed.join(rows, _equal_rows(landed, rows), "left_semi"), "landed-again")
+        new = rows.join(known, _equal_rows(rows, known), "left_anti")
+        new.write.mode("append").parquet(landing)
+        release(rows, known)
+    else:
+        rows.write.mode("append").parquet(landing)
+
+
+def _equal_rows(a: DataFrame, b: DataFrame) -> Column:
+    """Whether two order rows are equal in every column, nulls included."""
+    return reduce(and_, (a[c].eqNullSafe(b[c]) for c in RAW_ORDERS.names))
 
 
 def start_order_intake(
@@ -51,16 +79,10 @@ def start_order_intake(
 ) -> StreamingQuery:
     """Append the cleaned intake to the Parquet ``landing`` folder.
 
-    The file sink records every committed batch in the landing folder's
-    metadata log, so a restart from ``checkpoint`` neither loses nor
-    doubles rows.
+    A restart from ``checkpoint`` neither loses nor doubles rows.
     """
-    rows = clean_intake(order_stream(spark, source, file_glob, max_files_per_trigger))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", landing)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    orders = order_stream(spark, source, file_glob, max_files_per_trigger)
+    writer = orders.writeStream.foreachBatch(lambda batch, _: land_new_orders(batch, landing))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()

@@ -1,11 +1,9 @@
 """Reports kept current while orders stream in.
 
-The intake stream (see :mod:`shoplens.streaming.intake`) drops blank and
-repeated rows with its state store.  Each micro-batch then
+Each micro-batch
 
-1. writes its new rows to the landing table as the partition
-   ``batch=<id>``, replacing that partition, so replaying a batch after a
-   failure rewrites the same files and never doubles a row, and
+1. appends its new rows to the landing table (see
+   :mod:`shoplens.streaming.intake`), which never doubles a row, and
 2. refreshes the report from all landed rows and replaces the result table
    (after every batch).
 
@@ -27,18 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import cohorts as cohort_ops
 from shoplens.operators import kpis, products
 from shoplens.plans.data import RetailData
-from shoplens.schemas import RAW_ORDERS
 from shoplens.sources.tables import read_table, write_table
 from shoplens.storage import new_run_folder
-from shoplens.streaming.intake import ORDER_FILES, clean_intake, order_stream, start_order_intake
+from shoplens.streaming.intake import ORDER_FILES, land_new_orders, landed_orders, order_stream, start_order_intake
 
 Report = Callable[[RetailData], DataFrame]
 
 
-def _landed(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.schema(RAW_ORDERS).parquet(landing).select(*RAW_ORDERS.names)
-
-
 def start_refreshing_report(
     spark: SparkSession,
     folder: str,
@@ -58,19 +51,19 @@ def start_refreshing_report(
     """
     landing = f"{root}/landing"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
+    def on_batch(batch: DataFrame, _: int) -> None:
+        land_new_orders(batch, landing)
         refresh_report(batch.sparkSession, folder, report, root)
 
-    rows = clean_intake(order_stream(spark, source or folder, file_glob, max_files_per_trigger))
-    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
+    orders = order_stream(spark, source or folder, file_glob, max_files_per_trigger)
+    writer = orders.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
 def refresh_report(spark: SparkSession, folder: str, report: Report, root: str) -> None:
     """Recompute ``report`` from every landed row and replace the result table."""
-    data = RetailData(spark, folder, raw_orders=_landed(spark, f"{root}/landing"))
+    data = RetailData(spark, folder, raw_orders=landed_orders(spark, f"{root}/landing"))
     write_table(report(data), f"{root}/result")
 
 
@@ -92,7 +85,7 @@ def streaming_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Land the folder's raw orders through the intake stream; return the landed rows."""
     root = new_run_folder(spark, "streaming_order_intake")
     start_order_intake(spark, folder, f"{root}/landing", f"{root}/checkpoint").awaitTermination()
-    return _landed(spark, f"{root}/landing")
+    return landed_orders(spark, f"{root}/landing")
 
 
 def streaming_overall_kpis(spark: SparkSession, folder: str) -> DataFrame:

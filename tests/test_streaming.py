@@ -11,7 +11,8 @@ from shoplens.plans import reports, steps
 from shoplens.operators import kpis
 from shoplens.sources.raw import read_raw_table
 from shoplens.streaming import reports as streams
-from shoplens.streaming.intake import start_order_intake
+from shoplens.schemas import RAW_ORDERS
+from shoplens.streaming.intake import land_new_orders, landed_orders, start_order_intake
 
 
 def _split_source(spark, folder: str, parts: int) -> str:
@@ -100,3 +101,20 @@ def test_export_written_as_a_folder_of_parts(spark, odd_dir):
     landed = streams.streaming_order_intake(spark, folder)
     assert landed.count() == streams.streaming_order_intake(spark, odd_dir).count() > 0
     _same(streams.streaming_overall_kpis(spark, folder), reports.overall_kpis(spark, odd_dir))
+
+
+def test_rows_landed_once_across_batches_without_state(spark):
+    """The landing folder itself is what later batches are compared with."""
+    landing = tempfile.mkdtemp(prefix="shoplens-land-") + "/landing"
+    row = ("ORD-1", "2024-01-02", None, "PROD-1", "1", "5.00", "0", "Completed")
+    other = ("ORD-2",) + row[1:]
+    for rows in ([row, row], [row, other, (None,) * 8], [row, other]):
+        land_new_orders(spark.createDataFrame(rows, RAW_ORDERS), landing)
+    assert sorted(tuple(r) for r in landed_orders(spark, landing).collect()) == [row, other]
+
+
+def test_intake_keeps_no_state_store(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="shoplens-stateless-")
+    query = start_order_intake(spark, odd_dir, f"{root}/landing", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
