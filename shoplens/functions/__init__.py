@@ -6,6 +6,7 @@ from shoplens.functions.rounding import (
     half_up_ratio,
     money,
     money_cents,
+    money_sum,
     round_revenue,
 )
 from shoplens.functions.text import strip_unicode, title_case
@@ -17,6 +18,7 @@ __all__ = [
     "half_up_ratio",
     "money",
     "money_cents",
+    "money_sum",
     "null_if_missing",
     "parse_date_patterns",
     "parse_decimal",

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.rounding import half_up_ratio, money
+from shoplens.functions.rounding import half_up_ratio, money_sum
 
 #: Days after the first order in which a customer is expected back.
 FOLLOW_UP_DAYS = (7, 14, 30)
@@ -24,7 +24,7 @@ def customer_days(orders: DataFrame, as_of: dt.date) -> DataFrame:
     """Per customer id and order day before ``as_of``: ``orders`` and exact ``revenue``."""
     dated = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < F.lit(as_of)))
     return dated.groupBy("customer_id", "order_date").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(money("revenue")).alias("revenue")
+        F.count(F.lit(1)).alias("orders"), money_sum("revenue").alias("revenue")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.rounding import MONEY, half_up_ratio, money, money_cents
+from shoplens.functions.rounding import MONEY, half_up_ratio, is_money, money_sum
 
 
 def _product_rows(products: DataFrame, *cols: str) -> DataFrame:
@@ -21,8 +21,8 @@ def category_revenue(completed: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_pair = completed.groupBy("product_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(money_cents("revenue")).alias("cents"),
-        F.count(money("revenue")).alias("n_rev"),
+        (money_sum("revenue") * 100).cast("decimal(38,0)").alias("cents"),
+        F.count_if(is_money("revenue")).alias("n_rev"),
         F.sum(F.col("discount").cast("decimal(38,10)")).alias("disc"),
         F.count("discount").alias("n_disc"),
     )
@@ -53,8 +53,8 @@ def product_revenue(completed: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_product = completed.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(money_cents("revenue")).alias("cents"),
-        F.count(money("revenue")).alias("n_rev"),
+        (money_sum("revenue") * 100).cast("decimal(38,0)").alias("cents"),
+        F.count_if(is_money("revenue")).alias("n_rev"),
     )
     return (
         per_product.join(_product_rows(products, "category", "product_name"), "product_id", "inner")

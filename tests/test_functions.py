@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_date_patterns, parse_iso_date
 from shoplens.functions.numbers import parse_decimal
-from shoplens.functions.rounding import half_up_ratio, round_revenue
+from shoplens.functions.rounding import half_up_ratio, money, money_sum, round_revenue
 from shoplens.functions.text import strip_unicode, title_case
 from shoplens.functions.tokens import null_if_missing
 
@@ -135,3 +135,13 @@ def test_a_huge_amount_is_in_no_sum_and_no_mean(spark, huge):
     orders = spark.createDataFrame([("a", 100.0), ("b", 50.0), ("c", huge), ("d", None)], "customer_id string, revenue double")
     row = overall_kpis(orders).first()
     assert (row.total_revenue, row.avg_order_value, row.total_orders, row.active_customers) == (150.0, 75.0, 4, 4)
+
+
+def test_money_is_summed_exactly_as_whole_cents(spark):
+    """Usual amounts need no decimals; larger ones and fractions of a cent still count exactly."""
+    amounts = [0.1, 0.2, -7.35, 9_999_999.99, 10_000_000.01, 2.5e9, 0.005, 1e15, float("nan"), None]
+    df = spark.createDataFrame([("all", a) for a in amounts] + [("none", None), ("usual", 0.1), ("usual", 0.2)], "k string, a double")
+    sums = df.groupBy("k").agg(money_sum("a").alias("quick"), F.sum(money("a")).alias("plain"))
+    rows = {r.k: r for r in sums.collect()}
+    assert all(r.quick == r.plain for r in rows.values())
+    assert rows["none"].quick is None and str(rows["usual"].quick) == "0.30"
