@@ -32,6 +32,21 @@ _SPACE = "▁"
 _SHORT, _REMEMBERED = 40, 1 << 19
 
 
+class _Remembered(dict[str, bytes]):
+    """What ``ids_of`` gives for a part, kept for the short ones."""
+
+    def __init__(self, ids_of: Callable[[str], array]):
+        self.ids_of = ids_of
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.ids_of(part).tobytes()
+        if len(part) <= _SHORT:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts as the model ``proto`` says; ``ids`` are the same as the library's.
 
@@ -77,7 +92,7 @@ class PieceEncoder:
         inside = "|".join(f"{_SPACE}*[{''.join(map(re.escape, g))}]+" for g in groups)
         self.parts = re.compile(f"{inside}|{_SPACE}+|.", re.DOTALL)
         self.end = model.eos_id()
-        self.known: dict[str, array] = {}
+        self.known = _Remembered(self._part)
         self.fits = lru_cache(1 << 20)(self._fits)
         self.shorter = lru_cache(None)(self._shorter)
 
@@ -153,17 +168,9 @@ class PieceEncoder:
 
     def encode(self, text: str, out: array) -> None:
         """Append the ids of ``text`` and an end id to ``out``."""
-        known = self.known
-        for part in self.parts.findall(_SPACE + text.replace(" ", _SPACE) if text else ""):
-            ids = known.get(part)
-            if ids is None:
-                ids = self._part(part)
-                if len(part) <= _SHORT:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    known[part] = ids
-            out.extend(ids)
-        out.append(self.model.eos_id())
+        parts = self.parts.findall(_SPACE + text.replace(" ", _SPACE) if text else "")
+        out.frombytes(b"".join(map(self.known.__getitem__, parts)))
+        out.append(self.end)
 
 
 @lru_cache(maxsize=2)
@@ -193,7 +200,9 @@ def piece_codec(spark: SparkSession, model_file: str) -> tuple[Callable[[Column
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         model = _encoder(proto.value).model
-        return pa.array([model.decode(ids.as_py() or []) for ids in rows], pa.string())
+        # Whole lists are cut from the flat ids: taking them one value at a time is slow.
+        ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0)).tolist()
+        return pa.array([model.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
     return encode, decode
 

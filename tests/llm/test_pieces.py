@@ -53,6 +53,14 @@ def test_columns_of_ids_and_back(spark, library):
     assert df.limit(0).select(decode(encode("text"))).collect() == []
 
 
+def test_rows_without_ids_between_others(spark, library):
+    _, decode = piece_codec(spark, MODEL)
+    texts = ["one two", None, "", "drei 日本"]
+    rows = [(i, None if t is None else library.encode(t)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n int, ids array<int>").coalesce(1)
+    assert [r.back for r in df.select("n", decode("ids").alias("back")).orderBy("n").collect()] == ["one two", "", "", "drei 日本"]
+
+
 def test_a_model_without_merges_is_refused(tmp_path):
     from sentencepiece import sentencepiece_model_pb2
 
