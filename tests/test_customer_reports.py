@@ -53,6 +53,14 @@ def test_pairs_count_large_accounts_too(spark, least):
     assert all(r.lift == r.customers_both * 40 / (both(r.product_a) * both(r.product_b)) for r in got)
 
 
+def test_pairs_that_only_large_accounts_complete(spark):
+    # Two large accounts share a and b with one other customer, and c with none of them in full.
+    baskets_of = {"l1": "abcdefg", "l2": "abdefgh", "s1": "ab", "s2": "c", "s3": "ch", "s4": "c"}
+    rows = [(c, p) for c, products in baskets_of.items() for p in products]
+    got = baskets.cross_sell_pairs(spark.createDataFrame(rows, "customer_id string, product_id string"), 3).collect()
+    assert [(r.product_a, r.product_b, r.customers_both) for r in got] == [("a", "b", 3)]
+
+
 def test_spells_break_after_the_gap_only(spark):
     days = ["2024-01-01", "2024-03-31", "2024-06-30", "2024-06-30", "2025-04-02", "2025-07-01"]
     rows = [("a", dt.date.fromisoformat(d), 1.5) for d in days] + [("a ", dt.date(2024, 1, 1), None), ("a", None, 1.0)]
