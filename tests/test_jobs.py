@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from shoplens.plans import jobs, reports, steps
+from shoplens.plans.data import RetailData
 from shoplens.sources.tables import read_table
 from tests.compare import duckdb_rows
 
@@ -30,6 +31,13 @@ def test_clean_load_all_replaces_and_counts(spark, odd_dir):
     assert read_table(spark, f"{target}/cleaning_audit").count() == 12
 
 
+def test_defects_are_counted_only_for_jobs_that_report_them(spark, odd_dir):
+    with pytest.raises(ValueError):
+        RetailData(spark, odd_dir).order_defects
+    counted = RetailData(spark, odd_dir, count_defects=True).order_defects
+    assert set(counted) == {"sentinel_prices", "null_quantities", "missing_customer"} and sum(counted.values()) > 0
+
+
 def test_rerun_after_partial_table_restores_it(spark, odd_dir):
     target = _fresh()
     # Simulate a run stopped half-way: a truncated orders table is left behind.
