@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.history import customer_days
+from shoplens.storage import staged
 
 
 def _histories(completed: DataFrame, cut: dt.date, horizon: int, periods: int) -> DataFrame:
@@ -45,7 +46,8 @@ def churn_forecast(completed: DataFrame, cut: dt.date, horizon: int = 90, period
     earlier periods, all of it before ``cut``.  If every customer did the same
     then, or there was none, all get the same chance.
     """
-    rows = _histories(completed, cut, horizon, periods)
+    # Learning reads the histories many times.
+    rows = staged(_histories(completed, cut, horizon, periods), "customer-histories")
     log = lambda column: F.log1p(F.col(column).cast("double"))
     features = {
         "log_silence": log("silence"), "years_silent": F.col("silence") / 365.0, "over_a_year": (F.col("silence") > 365).cast("double"),

@@ -84,3 +84,9 @@ def test_identities_follow_shared_contacts(spark):
     got = {r.customer_id: (r.person_id, r.ids) for r in customer_identities(customers, orders).collect()}
     one, two = ("C1", 4), ("C4", 2)
     assert got == {"C1": one, "c1 ": one, "C2": one, "C3": one, "C4": two, "c4": two, "C5": ("C5", 1), "C6": ("C6", 1)}
+
+
+def test_learning_reads_stored_histories(spark):
+    rows = [(f"C{i}", "P", dt.date(2024, 1 + i % 12, 5), 1, 2.0) for i in range(40)]
+    chances = forecasts.churn_forecast(spark.createDataFrame(rows, ORDERS), CHURN_CUT)
+    assert chances.inputFiles() and all("customer-histories" in file for file in chances.inputFiles())
