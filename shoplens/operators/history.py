@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.rounding import half_up_ratio, money_sum
+from shoplens.storage import staged
 
 #: Days after the first order in which a customer is expected back.
 FOLLOW_UP_DAYS = (7, 14, 30)
@@ -153,11 +154,13 @@ def first_order_drivers(
     dated = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < F.lit(as_of)))
     firsts = _returns(customer_days(orders, as_of)).where(F.datediff(F.lit(as_of), "first_day") > window)
     came_back = F.coalesce(F.datediff("next_day", "first_day") <= window, F.lit(False))
-    firsts = firsts.select("customer_id", "first_day", came_back.alias("back"))
-    kinds = dated.groupBy("customer_id", F.col("order_date").alias("first_day"), "product_id", "status").agg(
-        F.collect_set(F.when(F.col("discount") > 0, "yes").otherwise("no")).alias("discounts")
+    # Stored, since each trait reads them: few orders are on a first day.
+    firsts = staged(firsts.select("customer_id", "first_day", came_back.alias("back")), "first-days")
+    kinds = dated.select(
+        "customer_id", F.col("order_date").alias("first_day"), "product_id", "status",
+        F.when(F.col("discount") > 0, "yes").otherwise("no").alias("discount"),
     )
-    on_first_day = firsts.join(kinds, ["customer_id", "first_day"])
+    on_first_day = staged(firsts.join(kinds, ["customer_id", "first_day"]).drop("first_day"), "first-day-orders")
     traits = lambda df, pairs: df.select(
         "customer_id", "back", F.inline(F.array(*(F.struct(F.lit(t).alias("trait"), v.alias("value")) for t, v in pairs)))
     )
@@ -165,8 +168,7 @@ def first_order_drivers(
     held = customers.select("customer_id", "tier", "region", "channel").distinct()
     rows = (
         traits(firsts, [("all", F.lit("all"))])
-        .unionAll(traits(on_first_day, [("status", F.col("status"))]))
-        .unionAll(on_first_day.select("customer_id", "back", F.lit("discount"), F.explode("discounts")))
+        .unionAll(traits(on_first_day, [(c, F.col(c)) for c in ("status", "discount")]))
         .unionAll(traits(on_first_day.join(categories, "product_id"), [("category", F.col("category"))]))
         .unionAll(traits(firsts.join(held, "customer_id"), [(c, F.col(c)) for c in ("tier", "region", "channel")]))
     )

@@ -80,3 +80,9 @@ def test_channel_flow_keeps_its_balance(spark, odd_dir):
         before = rows.get((channel, (month - dt.timedelta(days=1)).replace(day=1)))
         assert r.active == r.new + r.kept + r.regained
         assert r.kept + r.lost == (before.active if before else 0)
+
+
+def test_traits_are_read_from_stored_first_days(spark, odd_dir):
+    files = reports.first_order_drivers(spark, odd_dir).inputFiles()
+    assert any("first-day-orders" in file for file in files)
+    assert not any("parsed-orders" in file for file in files)
