@@ -16,29 +16,29 @@ def category_revenue(completed: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: distinct customers, orders, revenue, order value, discount.
 
     Over the order-product join (an order counts once per catalogue row of
-    its product).  Orders are reduced per (product, customer) before the
-    join, so the distinct-customer count and the sums come out of one pass.
+    its product).  The sums are reduced per product before the join, so only the
+    keys of the orders are shuffled, to count each customer once per category.
     """
-    per_pair = completed.groupBy("product_id", "customer_id").agg(
+    per_product = completed.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"),
         (money_sum("revenue") * 100).cast("decimal(38,0)").alias("cents"),
         F.count_if(is_money("revenue")).alias("n_rev"),
         F.sum(F.col("discount").cast("decimal(38,10)")).alias("disc"),
         F.count("discount").alias("n_disc"),
     )
-    per_cat_customer = (
-        per_pair.join(_product_rows(products, "category"), "product_id", "inner")
-        .groupBy("category", "customer_id")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("cents").alias("cents"),
-            F.sum("n_rev").alias("n_rev"),
-            F.sum("disc").alias("disc"),
-            F.sum("n_disc").alias("n_disc"),
+    categories = _product_rows(products, "category")
+    buyers = completed.where(F.col("customer_id").isNotNull()).select("product_id", "customer_id")
+    buyers = buyers.join(categories, "product_id", "inner").select("category", "customer_id").distinct()
+    rows = (
+        per_product.join(categories, "product_id", "inner")
+        .drop("product_id")
+        .withColumn("customers", F.lit(0).cast("long"))
+        .unionByName(
+            buyers.groupBy("category").agg(F.count(F.lit(1)).alias("customers")), allowMissingColumns=True
         )
     )
-    return per_cat_customer.groupBy("category").agg(
-        F.count("customer_id").alias("unique_customers"),
+    return rows.groupBy("category").agg(
+        F.sum("customers").alias("unique_customers"),
         F.sum("n").alias("total_orders"),
         (F.sum("cents") / 100).cast("double").alias("total_revenue"),
         half_up_ratio(F.sum("cents"), F.sum("n_rev"), 2).alias("avg_order_value"),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from shoplens.operators import churn, products, rfm
+from shoplens.operators.joins import customer_row_totals
 from shoplens.plans import report_sql as sql
-from shoplens.plans import jobs, reports, steps
+from shoplens.plans import data, jobs, reports, steps
 from shoplens.streaming import reports as streams
 from tests.compare import assert_same_rows
 
@@ -97,3 +101,16 @@ SMALL_SCALE = [
 @pytest.mark.parametrize("query,reference", SMALL_SCALE, ids=[q.__name__ for q, _ in SMALL_SCALE])
 def test_matches_reference_sql_at_small_scale(spark, small_dir, query, reference):
     assert_same_rows(query(spark, small_dir), small_dir, reference)
+
+
+def test_category_revenue_shuffles_no_sums_by_product_and_customer(spark):
+    orders = spark.createDataFrame(
+        [("P1", "C1", 10.0, 0.1), ("P1", None, 5.0, None), ("P2", "C1", 1.0, 0.0), ("P3", None, 2.0, 0.0)],
+        "product_id string, customer_id string, revenue double, discount double",
+    )
+    catalogue = spark.createDataFrame([("P1", "A"), ("P2", "A"), ("P3", None)], "product_id string, category string")
+    revenue = products.category_revenue(orders, catalogue)
+    found = {r.category: (r.unique_customers, r.total_orders, r.total_revenue) for r in revenue.collect()}
+    assert found == {"A": (1, 3, 16.0), None: (0, 1, 2.0)}
+    plan = revenue._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(product_id#\d+, customer_id#\d+", plan)
