@@ -26,9 +26,14 @@ STATUS_ICONS = {
 CURRENCY = "₱"
 
 
-def customer_stats(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """Orders, exact spend, first and last order and days silent per customer row."""
-    totals = customer_row_totals(completed, customers)
+def customer_stats(
+    completed: DataFrame, customers: DataFrame, as_of: dt.date, totals: DataFrame | None = None
+) -> DataFrame:
+    """Orders, exact spend, first and last order and days silent per customer row.
+
+    ``totals`` are the ``customer_row_totals`` of both tables, if a job has them already.
+    """
+    totals = totals or customer_row_totals(completed, customers)
     return totals.select(
         "customer_id", "full_name", "email", "tier", "region", "channel",
         F.col("orders").alias("total_orders"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.rounding import MONEY, half_up_ratio
 from shoplens.operators.joins import customer_row_totals
-from shoplens.operators.ranking import add_ntile
+from shoplens.operators.ranking import add_ntiles
 
 # First matching rule names the segment: (name, r range, f range, m range),
 # each range an inclusive (low, high) pair of scores.
@@ -42,13 +42,16 @@ RFM_FULL_COLUMNS = RFM_BASE_COLUMNS + (
 TIE_BREAK = ("customer_id", "email", "full_name", "tier", "region", "channel")
 
 
-def rfm_base(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+def rfm_base(
+    completed: DataFrame, customers: DataFrame, as_of: dt.date, totals: DataFrame | None = None
+) -> DataFrame:
     """Recency (days from the last order to ``as_of``), frequency and spend.
 
     One row per distinct customer row among completed orders with a known
-    customer; ``as_of`` is an argument, never the clock.
+    customer; ``as_of`` is an argument, never the clock.  ``totals`` are the
+    ``customer_row_totals`` of both tables, if a job has them already.
     """
-    totals = customer_row_totals(completed, customers)
+    totals = totals or customer_row_totals(completed, customers)
     return totals.select(
         "customer_id", "full_name", "tier", "region", "channel", "email",
         F.datediff(F.lit(as_of), F.col("last_order_date")).alias("recency_days"),
@@ -64,18 +67,18 @@ def _ties() -> list[Column]:
 def rfm_scores(base: DataFrame, buckets: int = 5, direction: str = "inverted") -> DataFrame:
     """Add ``r_score``, ``f_score`` and ``m_score`` as equal-count buckets.
 
-    Each is an exact global NTILE over all rows, computed without a
-    single-partition window (see :mod:`shoplens.operators.ranking`).
+    Each is an exact global NTILE over all rows (see
+    :mod:`shoplens.operators.ranking`).  Whole rows are sorted once, by the
+    tie-breakers; the metrics are ranked with that position alone.
     """
-    scored = add_ntile(base, [F.col("recency_days").asc_nulls_last(), *_ties()], buckets, "r_score")
-    # Each scored frame is a checkpoint joined with a one-row-per-partition
-    # table, cheap to read again, so only the base is materialized first.
-    scored = add_ntile(
-        scored, [F.col("frequency").desc_nulls_first(), *_ties()], buckets, "f_score", materialize_input=False
-    )
-    scored = add_ntile(
-        scored, [F.col("monetary").desc_nulls_first(), *_ties()], buckets, "m_score", materialize_input=False
-    )
+    low, high = F.lit(float("-inf")), F.lit(float("inf"))
+    falling = lambda metric: F.coalesce(F.lit(0.0) - F.col(metric), low)
+    metrics = {
+        "r_score": F.coalesce(F.col("recency_days").cast("double"), high),
+        "f_score": falling("frequency"),
+        "m_score": falling("monetary"),
+    }
+    scored = add_ntiles(base, metrics, _ties(), buckets)
     if direction == "conventional":
         for c in ("r_score", "f_score", "m_score"):
             scored = scored.withColumn(c, (F.lit(buckets + 1) - F.col(c)).cast("int"))
@@ -103,9 +106,11 @@ def rfm_classify(scored: DataFrame) -> DataFrame:
     )
 
 
-def rfm_full(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+def rfm_full(
+    completed: DataFrame, customers: DataFrame, as_of: dt.date, totals: DataFrame | None = None
+) -> DataFrame:
     """Base metrics, scores, code, average and segment per customer row."""
-    return rfm_classify(rfm_scores(rfm_base(completed, customers, as_of))).select(*RFM_FULL_COLUMNS)
+    return rfm_classify(rfm_scores(rfm_base(completed, customers, as_of, totals))).select(*RFM_FULL_COLUMNS)
 
 
 def segments_as_of(completed: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:

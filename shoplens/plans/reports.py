@@ -241,11 +241,9 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """KPIs with segment count, silent and high-value churned customers."""
     d = RetailData(spark, folder)
-    return kpis.headline_kpis(
-        kpis.overall_kpis(d.completed),
-        rfm.rfm_summary(_rfm_full(d)),
-        churn_ops.churn_risk(_stats(d)),
-    )
+    full = rfm.rfm_full(d.completed, d.customers, d.as_of, d.customer_totals)
+    stats = churn_ops.customer_stats(d.completed, d.customers, d.as_of, d.customer_totals)
+    return kpis.headline_kpis(kpis.overall_kpis(d.completed), rfm.rfm_summary(full), churn_ops.churn_risk(stats))
 
 
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +266,9 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators.profile import filter_options as build
 
     d = RetailData(spark, folder)
-    return build(_rfm_full(d), churn_ops.churn_risk(_stats(d)))
+    full = rfm.rfm_full(d.completed, d.customers, d.as_of, d.customer_totals)
+    stats = churn_ops.customer_stats(d.completed, d.customers, d.as_of, d.customer_totals)
+    return build(full, churn_ops.churn_risk(stats))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

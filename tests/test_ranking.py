@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import add_global_position, add_ntile, weighted_medians
+from shoplens.operators.ranking import add_global_position, add_ntile, add_ntiles, weighted_medians
 
 
 @pytest.mark.parametrize("n", [1, 3, 5, 7, 26, 326, 1003])
@@ -25,6 +25,18 @@ def test_ntile_equals_builtin_over_all_rows(spark, n):
     assert ours.count() == n
 
 
+@pytest.mark.parametrize("n", [0, 1, 4, 7, 503])
+def test_ntiles_of_several_metrics_equal_the_builtin(spark, n):
+    rng = random.Random(n)
+    rows = [(i, float(rng.randint(0, 3)), rng.choice([float("-inf"), -0.0, 0.0, 2.5])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    ours = add_ntiles(df, {"a5": F.col("a"), "b5": F.col("b")}, [F.col("id").desc()], 5)
+    for metric in ("a", "b"):
+        order = Window.orderBy(metric, F.col("id").desc())
+        builtin = df.select("id", F.ntile(5).over(order).alias("expected"))
+        assert ours.join(builtin, "id").where(F.col(f"{metric}5") == F.col("expected")).count() == n
+
+
 def test_positions_are_consecutive_with_more_partitions_than_rows(spark):
     df = spark.createDataFrame([(i,) for i in range(5)], "id long")
     got = sorted(r._before for r in add_global_position(df, [F.col("id")], num_partitions=16).collect())

@@ -114,3 +114,16 @@ def test_category_revenue_shuffles_no_sums_by_product_and_customer(spark):
     assert found == {"A": (1, 3, 16.0), None: (0, 1, 2.0)}
     plan = revenue._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(product_id#\d+, customer_id#\d+", plan)
+
+
+def test_reports_of_one_job_share_the_customer_totals(spark, odd_dir, monkeypatch):
+    made = []
+
+    def counted(completed, customers):
+        made.append(1)
+        return customer_row_totals(completed, customers)
+
+    for module in (data, churn, rfm):
+        monkeypatch.setattr(module, "customer_row_totals", counted, raising=False)
+    reports.headline_kpis(spark, odd_dir)
+    assert len(made) == 1
