@@ -11,13 +11,15 @@ def write_table(
     format: str = "parquet",
     jdbc_options: dict[str, str] | None = None,
     batch_size: int = 500,
+    compression: str | None = None,
 ) -> None:
     """Replace the table at ``target`` with the rows of ``df``.
 
     ``format='parquet'`` (or any file format) writes a folder; ``'jdbc'``
     writes the table named ``target`` through ``jdbc_options`` (url, user,
-    driver, ...) in batches of ``batch_size`` rows.  Either way the old
-    contents are dropped, so rerunning a stopped load restores a whole table.
+    driver, ...) in batches of ``batch_size`` rows.  ``compression`` replaces
+    a file format's usual codec.  Either way the old contents are dropped, so
+    rerunning a stopped load restores a whole table.
     """
     writer = df.write.mode("overwrite")
     if format == "jdbc":
@@ -25,6 +27,8 @@ def write_table(
         options.setdefault("batchsize", str(batch_size))
         writer.format("jdbc").options(dbtable=target, **options).save()
     else:
+        if compression:
+            writer = writer.option("compression", compression)
         writer.format(format).save(target)
 
 
