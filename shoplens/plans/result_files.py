@@ -49,9 +49,10 @@ LAYOUTS = {
 
 def result_tables(d: RetailData) -> dict[str, DataFrame]:
     """The table behind each result file, by file name."""
-    full = staged(rfm.rfm_full(d.completed, d.customers, d.as_of), "rfm-full")
+    full = staged(rfm.rfm_full(d.completed, d.customers, d.as_of, d.customer_totals), "rfm-full")
     retention = staged(cohorts.retention_of(d.completed), "cohort-retention")
-    silent = staged(churn.churn_risk(churn.customer_stats(d.completed, d.customers, d.as_of)), "churn-risk")
+    stats = churn.customer_stats(d.completed, d.customers, d.as_of, d.customer_totals)
+    silent = staged(churn.churn_risk(stats), "churn-risk")
     return {
         "rfm_full": full,
         "rfm_summary": rfm.rfm_summary(full),
