@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import churn, cohorts, products, rfm
 from shoplens.plans.data import RetailData
 from shoplens.sources.csv_files import read_result_csv, write_csv
-from shoplens.storage import staged
+from shoplens.storage import is_staged, staged
 
 
 class Layout(NamedTuple):
@@ -71,7 +71,7 @@ def write_result(table: DataFrame, name: str, path: str) -> DataFrame:
     Returns the table's own rows, stored as Parquet: a CSV file cannot keep all
     of their types.
     """
-    table = staged(table, name)
+    table = table if is_staged(table) else staged(table, name)
     write_csv(table.orderBy(*LAYOUTS[name].sort_columns()), path)
     return table
 
